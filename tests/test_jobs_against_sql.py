@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketcast.jobs import logs, training
+from basketcast.jobs import logs, reports, training
 from compare import assert_same_rows
 from conftest import data_folder, duck
 
@@ -38,6 +38,18 @@ CASES = {
     "unreachable_buyers": (training.unreachable_buyers, training.UNREACHABLE_BUYERS_SQL),
     "stacked_training_examples": (training.stacked_training_examples, training.STACKED_TRAINING_EXAMPLES_SQL),
     "incremental_training_examples": (training.incremental_training_examples, training.INCREMENTAL_EXAMPLES_SQL),
+    "daily_behavior_totals": (reports.daily_behavior_totals, reports.DAILY_BEHAVIOR_TOTALS_SQL),
+    "category_funnel": (reports.category_funnel, reports.CATEGORY_FUNNEL_SQL),
+    "top_items_by_buyers": (reports.top_items_by_buyers, reports.TOP_ITEMS_BY_BUYERS_SQL),
+    "user_activity_summary": (reports.user_activity_summary, reports.USER_ACTIVITY_SUMMARY_SQL),
+    "top_active_users": (reports.top_active_users, reports.TOP_ACTIVE_USERS_SQL),
+    "repeat_purchase_pairs": (reports.repeat_purchase_pairs, reports.REPEAT_PURCHASE_PAIRS_SQL),
+    "cart_to_purchase_lag": (reports.cart_to_purchase_lag, reports.CART_TO_PURCHASE_LAG_SQL),
+    "hourly_activity_profile": (reports.hourly_activity_profile, reports.HOURLY_ACTIVITY_PROFILE_SQL),
+    "catalog_coverage_by_day": (reports.catalog_coverage_by_day, reports.CATALOG_COVERAGE_BY_DAY_SQL),
+    "sale_day_uplift": (reports.sale_day_uplift, reports.SALE_DAY_UPLIFT_SQL),
+    "pair_history": (reports.pair_history, reports.PAIR_HISTORY_SQL),
+    "events_by_area": (reports.events_by_area, reports.EVENTS_BY_AREA_SQL),
 }
 
 
