@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketcast.jobs import logs, reports, training
+from basketcast.jobs import evaluation, logs, reports, training
 from compare import assert_same_rows
 from conftest import data_folder, duck
 
@@ -50,6 +50,13 @@ CASES = {
     "sale_day_uplift": (reports.sale_day_uplift, reports.SALE_DAY_UPLIFT_SQL),
     "pair_history": (reports.pair_history, reports.PAIR_HISTORY_SQL),
     "events_by_area": (reports.events_by_area, reports.EVENTS_BY_AREA_SQL),
+    "split_holdout": (evaluation.split_holdout, evaluation.SPLIT_HOLDOUT_SQL),
+    "downsample_negatives": (evaluation.downsample_negatives, evaluation.DOWNSAMPLE_NEGATIVES_SQL),
+    "stratified_folds": (evaluation.stratified_folds, evaluation.STRATIFIED_FOLDS_SQL),
+    "confusion_counts": (evaluation.confusion_counts, evaluation.CONFUSION_COUNTS_SQL),
+    "binary_metrics": (evaluation.binary_metrics, evaluation.BINARY_METRICS_SQL),
+    "weighted_metrics": (evaluation.weighted_metrics, evaluation.WEIGHTED_METRICS_SQL),
+    "mean_fold_scores": (evaluation.mean_fold_scores, evaluation.MEAN_FOLD_SCORES_SQL),
 }
 
 
