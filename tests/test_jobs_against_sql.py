@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketcast.jobs import evaluation, logs, reports, training
+from basketcast.jobs import evaluation, logs, reports, submissions, training
 from compare import assert_same_rows
 from conftest import data_folder, duck
 
@@ -57,6 +57,10 @@ CASES = {
     "binary_metrics": (evaluation.binary_metrics, evaluation.BINARY_METRICS_SQL),
     "weighted_metrics": (evaluation.weighted_metrics, evaluation.WEIGHTED_METRICS_SQL),
     "mean_fold_scores": (evaluation.mean_fold_scores, evaluation.MEAN_FOLD_SCORES_SQL),
+    "evaluate_submission": (submissions.evaluate_submission, submissions.EVALUATE_SUBMISSION_SQL),
+    "submission_leaderboard": (submissions.submission_leaderboard, submissions.SUBMISSION_LEADERBOARD_SQL),
+    "export_submission": (submissions.export_submission, submissions.EXPORT_SUBMISSION_SQL),
+    "rule_baseline_predictions": (submissions.rule_baseline_predictions, submissions.RULE_BASELINE_PREDICTIONS_SQL),
 }
 
 
