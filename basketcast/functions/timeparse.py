@@ -3,9 +3,11 @@
 The log writes the event hour as ``yyyy-MM-dd HH``.  Some rows are padded with
 spaces, carry minutes and seconds, or hold junk.  An event is usable when its
 trimmed text *starts with* a real hour in that layout; later characters are
-ignored.  Building the timestamp from its parts with
-``try_make_timestamp_ntz`` keeps the result independent of the session time
-zone and turns impossible dates (2014-02-30) or hours (24) into NULL.
+ignored.
+
+The hour is read by casting ``yyyy-MM-dd HH:00:00`` to TIMESTAMP_NTZ with
+``try_cast`` once the layout is checked: a time-zone-free parse that yields
+NULL for impossible dates (2014-02-30) and hours (24).
 """
 
 from __future__ import annotations
@@ -25,14 +27,7 @@ def _col(c) -> Column:
 def event_hour(time_col="time") -> Column:
     """Parsed event hour as TIMESTAMP_NTZ, or NULL when the text is not usable."""
     t = F.trim(_col(time_col))
-    parsed = F.try_make_timestamp_ntz(
-        years=F.substring(t, 1, 4).cast("int"),
-        months=F.substring(t, 6, 2).cast("int"),
-        days=F.substring(t, 9, 2).cast("int"),
-        hours=F.substring(t, 12, 2).cast("int"),
-        mins=F.lit(0),
-        secs=F.lit(0),
-    )
+    parsed = F.concat(F.substring(t, 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz")
     return F.when(t.rlike(HOUR_PREFIX_PATTERN), parsed)
 
 

@@ -10,7 +10,7 @@ through a write - adds no rows.
 from __future__ import annotations
 
 
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +35,8 @@ class LogFileStore:
 
     def load(self, lines: DataFrame) -> None:
         """Parse ``lines`` and append the lines not stored yet."""
-        parsed = lf.parse_lines(lines)
+        # Parsed once, written twice (events and quarantine); released below.
+        parsed = lf.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         files = lines.select("file_name").distinct()
         events = lf.accepted_events(parsed)
         rejected = lf.rejected_lines(parsed)
@@ -47,6 +48,7 @@ class LogFileStore:
             rejected = rejected.join(seen_q, KEY, "left_anti")
         events.write.mode("append").partitionBy("time_day").parquet(self.events_path)
         rejected.write.mode("append").parquet(self.quarantine_path)
+        parsed.unpersist()
 
     def events(self) -> DataFrame:
         return self.spark.read.parquet(self.events_path).select(*lf.INGEST_COLUMNS)
@@ -62,4 +64,3 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-

@@ -72,42 +72,54 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     stripped = _strip(F.col("line"))
     body = body.where((stripped != F.lit("")) & (_strip(_no_bom(F.col("line"))) != F.col("header")))
     text = F.regexp_replace(F.col("line"), "\r$", "")
-
-    def clean(x):
-        t = _strip(x)
-        inner = F.when(
-            (F.length(t) >= 2) & t.startswith('"') & t.endswith('"'), F.substring(t, F.lit(2), F.length(t) - F.lit(2))
-        ).otherwise(t)
-        return F.when(inner == F.lit(""), F.lit(None).cast("string")).otherwise(inner)
-
-    fields = F.transform(F.split(text, ",", -1), clean)
-    body = body.withColumn("__fields", fields)
+    # One pass per field: trim, then drop one pair of surrounding quotes.
+    fields = F.transform(F.split(text, ",", -1), lambda x: F.regexp_replace(_strip(x), '^"(.*)"$', "$1"))
+    body = body.select("file_name", "line_no", "line", "names", fields.alias("__fields"))
 
     def value(name: str) -> Column:
-        pos = F.array_position(F.col("names"), F.lit(name))
-        return F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int")))
+        pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
+        v = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos))
+        return F.when(v != F.lit(""), v)
 
-    raw = {c: value(c) for c in EVENT_COLUMNS}
-    uid, iid, bt, t = (_as_long(raw["user_id"]), _as_long(raw["item_id"]), _as_long(raw["behavior_type"]), raw["time"])
-    hour = F.when(t.rlike(HOUR_PATTERN), event_hour(t))
+    bound = body.select(
+        "file_name",
+        "line_no",
+        "line",
+        (F.size("__fields") == F.size("names")).alias("__count_ok"),
+        *[value(c).alias(f"__{c}") for c in EVENT_COLUMNS],
+    )
+    t = F.col("__time")
+    typed = bound.select(
+        "file_name",
+        "line_no",
+        "line",
+        "__count_ok",
+        _as_long(F.col("__user_id")).alias("user_id"),
+        _as_long(F.col("__item_id")).alias("item_id"),
+        _as_long(F.col("__behavior_type")).alias("__bt"),
+        F.col("__user_geohash").alias("user_geohash"),
+        _as_long(F.col("__item_category")).alias("item_category"),
+        F.when(t.rlike(HOUR_PATTERN), event_hour(t)).alias("event_hour"),
+    )
+    bt = F.col("__bt")
     reason = (
-        F.when(F.size("__fields") != F.size("names"), F.lit("field_count"))
-        .when(uid.isNull(), F.lit("user_id"))
-        .when(iid.isNull(), F.lit("item_id"))
+        F.when(~F.col("__count_ok"), F.lit("field_count"))
+        .when(F.col("user_id").isNull(), F.lit("user_id"))
+        .when(F.col("item_id").isNull(), F.lit("item_id"))
         .when(bt.isNull() | ~bt.between(1, 4), F.lit("behavior_type"))
-        .when(hour.isNull(), F.lit("time"))
+        .when(F.col("event_hour").isNull(), F.lit("time"))
     )
-    return body.select(
+    return typed.select(
         "file_name",
         "line_no",
         "line",
-        uid.alias("user_id"),
-        iid.alias("item_id"),
-        bt.cast("int").alias("behavior_type"),
-        raw["user_geohash"].alias("user_geohash"),
-        _as_long(raw["item_category"]).alias("item_category"),
-        hour.alias("event_hour"),
-        F.to_date(hour).alias("time_day"),
+        "user_id",
+        "item_id",
+        F.when(bt.between(1, 4), bt.cast("int")).alias("behavior_type"),
+        "user_geohash",
+        "item_category",
+        "event_hour",
+        F.to_date("event_hour").alias("time_day"),
         reason.alias("reason"),
     )
 
