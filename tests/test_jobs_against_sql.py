@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketcast.jobs import evaluation, logs, reports, submissions, training
+from basketcast.jobs import evaluation, files, logs, reports, submissions, training
 from compare import assert_same_rows
 from conftest import data_folder, duck
 
@@ -61,6 +61,8 @@ CASES = {
     "submission_leaderboard": (submissions.submission_leaderboard, submissions.SUBMISSION_LEADERBOARD_SQL),
     "export_submission": (submissions.export_submission, submissions.EXPORT_SUBMISSION_SQL),
     "rule_baseline_predictions": (submissions.rule_baseline_predictions, submissions.RULE_BASELINE_PREDICTIONS_SQL),
+    "sink_stage_csv": (files.sink_stage_csv, files.SINK_STAGE_CSV_SQL),
+    "sql_over_views": (files.sql_over_views, files.SQL_OVER_VIEWS_SQL),
 }
 
 
