@@ -27,7 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
     Reads ``spark.checkpoint.dir`` (or a folder already set on the context).
-    Only a local-mode session without either gets a new temp folder.
+    Only a local-mode session without either gets a new temp folder, which is
+    registered on the context (the setting itself is fixed at startup).
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
@@ -38,7 +39,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "store tables and checkpoints on a cluster"
             )
         root = tempfile.mkdtemp(prefix="basketcast-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
