@@ -9,7 +9,6 @@ result in DuckDB SQL over the same tables, for testing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import events as ev
 from ..session import new_output_dir

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
 from ..sources import log_files as lf
