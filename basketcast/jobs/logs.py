@@ -79,10 +79,10 @@ FROM item_subset WHERE item_id IS NOT NULL GROUP BY item_id
 
 
 def restrict_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Log rows on catalog items, as stored; written as the catalog-event table."""
+    """Log rows on catalog items, as stored; written as this run's catalog-event table."""
     rows = ev.raw_catalog_rows(common.behavior(spark, folder), common.items(spark, folder))
     out = new_output_dir(spark, "catalog_rows")
-    return sinks.write_and_read_parquet(spark, rows, out, mode="overwrite")
+    return sinks.write_and_read_parquet(spark, rows, out)
 
 
 RESTRICT_TO_CATALOG_SQL = """

@@ -65,8 +65,12 @@ def read_text_csv(spark: SparkSession, path: str, numeric: list[str]) -> DataFra
 
 
 def write_stage_csv(df: DataFrame, path: str) -> None:
-    """Write a stage table as headed CSV, replacing an earlier version of the same stage."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a stage table as headed CSV into a new folder (fails if ``path`` exists).
+
+    Each run writes its own stage folder; earlier stages are kept, never
+    deleted, and readers are pointed at the folder of the run they want.
+    """
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:

@@ -85,3 +85,20 @@ def test_fold_sizes_differ_by_at_most_one(spark):
     for label in {r.label for r in sizes}:
         counts = [r["count"] for r in sizes if r.label == label]
         assert max(counts) - min(counts) <= 1
+
+
+def test_weighted_metrics_match_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    # Made-up labels and predictions with every confusion cell present.
+    rows = [(1.0, 1.0)] * 7 + [(1.0, 0.0)] * 5 + [(0.0, 1.0)] * 11 + [(0.0, 0.0)] * 77
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    mine = mt.weighted_metrics(df).first()
+    for metric, value in [("weightedPrecision", mine.weighted_precision), ("weightedRecall", mine.weighted_recall),
+                          ("f1", mine.weighted_f1), ("accuracy", mine.accuracy)]:
+        ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
+        assert ev.evaluate(df) == pytest.approx(value)
+    buyer = mt.binary_metrics(df).first()
+    for metric, value in [("precisionByLabel", buyer.precision), ("recallByLabel", buyer.recall), ("fMeasureByLabel", buyer.f1)]:
+        ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric, metricLabel=1.0)
+        assert ev.evaluate(df) == pytest.approx(value)
