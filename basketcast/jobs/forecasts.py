@@ -134,7 +134,7 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
         return go
 
-    rows = fc.parallel([day(d) for d in ex.day_range(BACKTEST_FIRST_DAY, BACKTEST_LAST_DAY)], workers=4)
+    rows = fc.parallel([day(d) for d in ex.day_range(BACKTEST_FIRST_DAY, BACKTEST_LAST_DAY)], workers=8)
     return spark.createDataFrame(rows, BACKTEST_SCHEMA)
 
 
@@ -149,22 +149,28 @@ def forecast_daily_cv(spark: SparkSession, folder: str) -> DataFrame:
         "train": ex.daily_training_rows(daily, ["2014-12-16", "2014-12-17"], 3),
         "test": ex.daily_training_rows(daily, ["2014-12-18"], 3),
     }
-    rows = []
-    for name, table in tables.items():
-        for r in fc.cross_validate(table, COUNT_FEATURES, DAILY_CV_TREES, 5, order=DAY_ROW_ORDER):
-            rows.append({"table_name": name, **r})
-    result = spark.createDataFrame(sorted(rows, key=lambda r: (r["table_name"], r["fold"])), DAILY_CV_SCHEMA)
-
     out = new_output_dir(spark, "forecast_daily_cv")
-    train = fc.cut_lineage(tables["train"])
-    model = fit(train, COUNT_FEATURES, DAILY_CV_TREES)
-    train_acc = mt.weighted_metrics(score(model, train)).select("accuracy")
-    test_scores = mt.binary_metrics(score(model, tables["test"]))
+
+    def folds_of(name):
+        def go():
+            return [{"table_name": name, **r} for r in fc.cross_validate(tables[name], COUNT_FEATURES, DAILY_CV_TREES, 5, order=DAY_ROW_ORDER)]
+
+        return go
+
+    def final_model():
+        train = fc.cut_lineage(tables["train"])
+        model = fit(train, COUNT_FEATURES, DAILY_CV_TREES)
+        sinks.write_parquet(mt.weighted_metrics(score(model, train)).select("accuracy"), f"{out}/training_accuracy")
+        sinks.write_parquet(mt.binary_metrics(score(model, tables["test"])), f"{out}/train_model_on_test")
+        recent = daily.where(F.col("time_day").between(F.lit(dt.date(2014, 12, 16)), F.lit(dt.date(2014, 12, 18))))
+        per_pair = score(model, recent).groupBy(*ev.PAIR).agg(F.max("prediction").alias("prediction"))
+        sinks.write_pairs_csv(per_pair.where(F.col("prediction") > 0).orderBy(*ev.PAIR), f"{out}/predicted_pairs")
+        return []
+
+    # The two tables' folds and the final model are independent fits, run side by side.
+    parts = fc.parallel([folds_of("train"), folds_of("test"), final_model], workers=3)
+    rows = [r for part in parts for r in part]
+    result = spark.createDataFrame(sorted(rows, key=lambda r: (r["table_name"], r["fold"])), DAILY_CV_SCHEMA)
     means = result.groupBy("table_name").agg(*[F.avg(c).alias(f"mean_{c}") for c in ("precision", "recall", "f1")])
     sinks.write_parquet(means, f"{out}/mean_fold_scores")
-    sinks.write_parquet(train_acc, f"{out}/training_accuracy")
-    sinks.write_parquet(test_scores, f"{out}/train_model_on_test")
-    recent = daily.where(F.col("time_day").between(F.lit(dt.date(2014, 12, 16)), F.lit(dt.date(2014, 12, 18))))
-    per_pair = score(model, recent).groupBy(*ev.PAIR).agg(F.max("prediction").alias("prediction"))
-    sinks.write_pairs_csv(per_pair.where(F.col("prediction") > 0).orderBy(*ev.PAIR), f"{out}/predicted_pairs")
     return result
