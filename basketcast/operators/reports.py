@@ -119,7 +119,9 @@ def repeat_purchase_pairs(purchases: DataFrame) -> DataFrame:
 def cart_to_purchase_lag(events: DataFrame) -> DataFrame:
     """Hours from a pair's first cart to its first purchase at or after it."""
     carts = events.where(F.col("behavior_type") == 3).groupBy(*PAIR).agg(F.min("event_hour").alias("first_cart_hour"))
-    buys = events.where(F.col("behavior_type") == 4).select(*PAIR, "event_hour")
+    # Distinct purchase hours per pair (at most one per hour of the log) keep a
+    # pair with very many purchases from sending every row into the join.
+    buys = events.where(F.col("behavior_type") == 4).select(*PAIR, "event_hour").distinct()
     joined = buys.join(carts, PAIR).where(F.col("event_hour") >= F.col("first_cart_hour"))
     first = joined.groupBy(*PAIR, "first_cart_hour").agg(F.min("event_hour").alias("first_purchase_hour"))
     return first.withColumn(
