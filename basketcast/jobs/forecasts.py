@@ -174,3 +174,14 @@ def forecast_daily_cv(spark: SparkSession, folder: str) -> DataFrame:
     means = result.groupBy("table_name").agg(*[F.avg(c).alias(f"mean_{c}") for c in ("precision", "recall", "f1")])
     sinks.write_parquet(means, f"{out}/mean_fold_scores")
     return result
+
+
+def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each window feature in the short-window model (label days 2014-12-17 and 18)."""
+    from ..plans.model import feature_importances
+
+    daily = common.daily(spark, folder)
+    examples = fc.cut_lineage(ex.training_features(daily, list(fc.SHORT_WINDOW.label_days), 3))
+    model, _ = fc.train_window_model(examples, fc.SHORT_WINDOW)
+    rows = [(name, value) for name, value in feature_importances(model, list(FEATURE_COLUMNS))]
+    return spark.createDataFrame(rows, "feature STRING, importance DOUBLE")

@@ -233,3 +233,20 @@ def approx_pair_activity_quantiles(spark: SparkSession, folder: str) -> DataFram
 def heavy_hitter_items(spark: SparkSession, folder: str) -> DataFrame:
     """Approximately the fifty most active items with their event counts."""
     return approx.heavy_hitter_items(_valid(spark, folder), 50)
+
+
+def item_conversion_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog item and day: views, carts, purchases, buyers and purchases per view."""
+    return rp.item_conversion_by_day(common.catalog_events(spark, folder))
+
+
+ITEM_CONVERSION_BY_DAY_SQL = f"""
+WITH {VALID_EVENTS_CTE}
+SELECT time_day, item_id,
+  CAST(count_if(behavior_type = 1) AS BIGINT) AS views, CAST(count_if(behavior_type = 3) AS BIGINT) AS carts,
+  CAST(count_if(behavior_type = 4) AS BIGINT) AS purchases,
+  CAST(count(DISTINCT CASE WHEN behavior_type = 4 THEN user_id END) AS BIGINT) AS buyers,
+  CASE WHEN count_if(behavior_type = 1) > 0 THEN count_if(behavior_type = 4) / count_if(behavior_type = 1) ELSE 0.0 END::DOUBLE
+    AS purchase_per_view
+FROM cat GROUP BY time_day, item_id
+"""

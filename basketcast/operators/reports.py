@@ -208,3 +208,18 @@ def events_by_area(events: DataFrame, prefix: int = 5) -> DataFrame:
         F.countDistinct("user_id").alias("users"),
         _count_if(F.col("behavior_type") == 4).alias("purchases"),
     )
+
+
+def item_conversion_by_day(catalog_events: DataFrame) -> DataFrame:
+    """Per (day, catalog item): views, carts, purchases, buyers and purchases per view."""
+    bt = F.col("behavior_type")
+    agg = catalog_events.groupBy("time_day", "item_id").agg(
+        _count_if(bt == 1).alias("views"),
+        _count_if(bt == 3).alias("carts"),
+        _count_if(bt == 4).alias("purchases"),
+        F.countDistinct(F.when(bt == 4, F.col("user_id"))).alias("buyers"),
+    )
+    return agg.withColumn(
+        "purchase_per_view",
+        F.when(F.col("views") > 0, F.col("purchases") / F.col("views")).otherwise(F.lit(0.0)).cast("double"),
+    )

@@ -102,3 +102,11 @@ def test_weighted_metrics_match_mllib_evaluator(spark):
     for metric, value in [("precisionByLabel", buyer.precision), ("recallByLabel", buyer.recall), ("fMeasureByLabel", buyer.f1)]:
         ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric, metricLabel=1.0)
         assert ev.evaluate(df) == pytest.approx(value)
+
+
+def test_feature_importances_cover_every_feature(spark):
+    from basketcast.jobs import forecasts
+
+    rows = forecasts.model_feature_importance(spark, data_folder("sf0.01")).collect()
+    assert [r.feature for r in rows] == FEATURE_COLUMNS
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
