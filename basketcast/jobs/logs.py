@@ -66,6 +66,21 @@ def profile_behavior_table(spark: SparkSession, folder: str) -> DataFrame:
     return ev.profile_table(common.behavior(spark, folder))
 
 
+PROFILE_BEHAVIOR_TABLE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, '{kind}' AS data_type, CAST(count({name}) AS BIGINT) AS non_null, "
+    "CAST(count(*) AS BIGINT) AS total_rows FROM user_behavior"
+    for name, kind in [
+        ("user_id", "bigint"),
+        ("item_id", "bigint"),
+        ("behavior_type", "int"),
+        ("user_geohash", "string"),
+        ("item_category", "bigint"),
+        ("time", "string"),
+        ("logged_at", "timestamp_ntz"),
+    ]
+)
+
+
 def distinct_catalog_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per catalog item with its category and listing counts."""
     return ev.distinct_catalog_items(common.items(spark, folder))

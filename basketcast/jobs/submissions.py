@@ -81,7 +81,8 @@ def export_submission(spark: SparkSession, folder: str) -> DataFrame:
     pairs = sub.submission_pairs(tables.submitted_pairs(spark, folder), EXPORT_RUN, EXPORT_DAY)
     out = new_output_dir(spark, "submission")
     sinks.write_submission_csv(pairs, out)
-    return sinks.read_pairs_csv(spark, out, header=True)
+    # Reading files back does not promise file order, so the order is restated.
+    return sinks.read_pairs_csv(spark, out, header=True).orderBy("user_id", "item_id")
 
 
 EXPORT_SUBMISSION_SQL = """
@@ -97,7 +98,7 @@ def rule_baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
     pairs = counts.where(intent_score() >= F.lit(3.0)).select("user_id", "item_id").orderBy("user_id", "item_id")
     out = new_output_dir(spark, "rule_baseline")
     sinks.write_pairs_csv(pairs, out)
-    return sinks.read_pairs_csv(spark, out)
+    return sinks.read_pairs_csv(spark, out).orderBy("user_id", "item_id")
 
 
 RULE_BASELINE_PREDICTIONS_SQL = f"""

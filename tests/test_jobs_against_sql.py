@@ -15,6 +15,7 @@ from conftest import data_folder, duck
 CASES = {
     "clean_behavior_log": (logs.clean_behavior_log, logs.CLEAN_BEHAVIOR_LOG_SQL),
     "validate_behavior_log": (logs.validate_behavior_log, logs.VALIDATE_BEHAVIOR_LOG_SQL),
+    "profile_behavior_table": (logs.profile_behavior_table, logs.PROFILE_BEHAVIOR_TABLE_SQL),
     "distinct_catalog_items": (logs.distinct_catalog_items, logs.DISTINCT_CATALOG_ITEMS_SQL),
     "restrict_to_catalog": (logs.restrict_to_catalog, logs.RESTRICT_TO_CATALOG_SQL),
     "dedupe_events": (logs.dedupe_events, logs.DEDUPE_EVENTS_SQL),
