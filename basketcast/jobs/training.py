@@ -339,8 +339,11 @@ def incremental_training_examples(spark: SparkSession, folder: str) -> DataFrame
     """Run the per-day example job for every label day into one stored table."""
     from ..plans.incremental import ExampleStore
 
+    from ..plans.forecast import cut_lineage
+
     store = ExampleStore(spark, new_output_dir(spark, "examples"))
-    daily = common.daily(spark, folder)
+    # Every day's run reads the same daily counts, so they are rolled up once.
+    daily = cut_lineage(common.daily(spark, folder))
     for day in _label_days():
         store.run_day(daily, day, WINDOW)
     return store.read()
