@@ -149,8 +149,9 @@ GROUP BY user_id, item_id, event_hour
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts per (day, user, item), stored partitioned by day."""
     out = new_output_dir(spark, "daily_counts")
-    sinks.replace_partitions(common.daily(spark, folder), out, "time_day")
-    return spark.read.parquet(out).select("time_day", "user_id", "item_id", *ev.COUNT_COLUMNS)
+    daily = common.daily(spark, folder)
+    sinks.replace_partitions(daily, out, "time_day")
+    return spark.read.schema(daily.schema).parquet(out).select("time_day", "user_id", "item_id", *ev.COUNT_COLUMNS)
 
 
 DAILY_COUNTS_SQL = f"""

@@ -17,6 +17,11 @@ from ..operators.joins import bounded_broadcast
 from ..sources import log_files as lf
 
 KEY = ["file_name", "line_no"]
+EVENTS_SCHEMA = (
+    "file_name STRING, line_no BIGINT, user_id BIGINT, item_id BIGINT, behavior_type INT, user_geohash STRING, "
+    "item_category BIGINT, event_hour TIMESTAMP_NTZ, time_day DATE"
+)
+QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reason STRING"
 
 
 class LogFileStore:
@@ -25,10 +30,10 @@ class LogFileStore:
         self.events_path = f"{path}/events"
         self.quarantine_path = f"{path}/quarantine"
 
-    def _existing_keys(self, path: str, files: DataFrame) -> DataFrame | None:
+    def _existing_keys(self, path: str, schema: str, files: DataFrame) -> DataFrame | None:
         if not _exists(self.spark, path):
             return None
-        stored = self.spark.read.parquet(path).select(*KEY)
+        stored = self.spark.read.schema(schema).parquet(path).select(*KEY)
         # Only the keys of the files in this batch are compared.
         return stored.join(bounded_broadcast(files), "file_name", "left_semi")
 
@@ -39,10 +44,10 @@ class LogFileStore:
         files = lines.select("file_name").distinct()
         events = lf.accepted_events(parsed)
         rejected = lf.rejected_lines(parsed)
-        seen = self._existing_keys(self.events_path, files)
+        seen = self._existing_keys(self.events_path, EVENTS_SCHEMA, files)
         if seen is not None:
             events = events.join(seen, KEY, "left_anti")
-        seen_q = self._existing_keys(self.quarantine_path, files)
+        seen_q = self._existing_keys(self.quarantine_path, QUARANTINE_SCHEMA, files)
         if seen_q is not None:
             rejected = rejected.join(seen_q, KEY, "left_anti")
         events.write.mode("append").partitionBy("time_day").parquet(self.events_path)
@@ -50,10 +55,10 @@ class LogFileStore:
         parsed.unpersist()
 
     def events(self) -> DataFrame:
-        return self.spark.read.parquet(self.events_path).select(*lf.INGEST_COLUMNS)
+        return self.spark.read.schema(EVENTS_SCHEMA).parquet(self.events_path).select(*lf.INGEST_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).select("file_name", "line_no", "line", "reason")
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path).select("file_name", "line_no", "line", "reason")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
