@@ -6,7 +6,7 @@ import pytest
 
 from basketcast.jobs import reports
 from basketcast.jobs.common import VALID_EVENTS_CTE
-from conftest import data_folder, duck
+from helpers import data_folder, duck
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -10,7 +10,7 @@ import pytest
 
 from basketcast.jobs import evaluation, files, logs, reports, submissions, training
 from compare import assert_same_rows
-from conftest import data_folder, duck
+from helpers import data_folder, duck
 
 CASES = {
     "clean_behavior_log": (logs.clean_behavior_log, logs.CLEAN_BEHAVIOR_LOG_SQL),

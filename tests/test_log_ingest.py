@@ -13,7 +13,7 @@ from basketcast.jobs import ingest
 from basketcast.plans.ingest import LogFileStore
 from basketcast.session import new_output_dir
 from basketcast.sources import log_files as lf
-from conftest import data_folder
+from helpers import data_folder
 
 INT = re.compile(r"[+-]?[0-9]+")
 HOUR = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}")

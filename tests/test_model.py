@@ -13,7 +13,7 @@ from basketcast.operators import examples as ex
 from basketcast.operators import metrics as mt
 from basketcast.operators import sampling as sm
 from basketcast.plans.model import OneClassError, TreeSettings, check_two_classes, fit, roc_auc, score
-from conftest import data_folder
+from helpers import data_folder
 
 
 def test_planted_rule_is_learned(spark):
