@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.joins import bounded_broadcast
 from ..sources import log_files as lf
+from ..sources.sinks import rebalanced
 
 KEY = ["file_name", "line_no"]
 EVENTS_SCHEMA = (
@@ -50,7 +51,7 @@ class LogFileStore:
         seen_q = self._existing_keys(self.quarantine_path, QUARANTINE_SCHEMA, files)
         if seen_q is not None:
             rejected = rejected.join(seen_q, KEY, "left_anti")
-        events.write.mode("append").partitionBy("time_day").parquet(self.events_path)
+        rebalanced(events, ["time_day"]).write.mode("append").partitionBy("time_day").parquet(self.events_path)
         rejected.write.mode("append").parquet(self.quarantine_path)
         parsed.unpersist()
 

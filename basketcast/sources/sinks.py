@@ -12,11 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    Without it every task writes one file per partition value it holds
+    (tasks x days small files).  The rebalance hint lets AQE size the output:
+    large partition values are split over several tasks, small ones merged.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: str | list[str] | None = None, mode: str = "errorifexists") -> None:
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(path)
+        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        rebalanced(df, cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def write_and_read_parquet(
@@ -30,7 +41,8 @@ def write_and_read_parquet(
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Rewrite only the partitions present in ``df``; other partitions stay as they are."""
     (
-        df.write.mode("overwrite")
+        rebalanced(df, [partition_by])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
