@@ -12,6 +12,7 @@ from basketcast.jobs import common, evaluation
 from basketcast.operators import examples as ex
 from basketcast.operators import metrics as mt
 from basketcast.operators import sampling as sm
+from basketcast.plans import forecast as fc
 from basketcast.plans.model import OneClassError, TreeSettings, check_two_classes, fit, roc_auc, score
 from helpers import data_folder
 
@@ -53,7 +54,7 @@ def _examples(spark, days):
 def test_short_window_model_ranks_next_day_buyers(spark):
     exs = _examples(spark, ["2014-12-17", "2014-12-18"])
     train = sm.downsample_negatives(exs.where("label_day = DATE'2014-12-17'"), 10, 42)
-    model = fit(train, FEATURE_COLUMNS, TreeSettings(trees=30, depth=3, seed=42))
+    model = fit(train, FEATURE_COLUMNS, fc.SHORT_WINDOW.trees)
     auc = roc_auc(score(model, exs.where("label_day = DATE'2014-12-18'")))
     assert auc >= 0.6
 
@@ -110,3 +111,12 @@ def test_feature_importances_cover_every_feature(spark):
     rows = forecasts.model_feature_importance(spark, data_folder("sf0.01")).collect()
     assert [r.feature for r in rows] == FEATURE_COLUMNS
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
+
+
+def test_long_window_model_ranks_next_day_buyers(spark):
+    daily = common.daily(spark, data_folder("sf0.01"))
+    exs = ex.training_features(daily, ["2014-12-17", "2014-12-18"], 5)
+    train = sm.downsample_negatives(exs.where("label_day = DATE'2014-12-17'"), 20, 42)
+    model = fit(train, FEATURE_COLUMNS, fc.LONG_WINDOW.trees)
+    auc = roc_auc(score(model, exs.where("label_day = DATE'2014-12-18'")))
+    assert auc >= 0.6
