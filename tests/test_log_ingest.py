@@ -42,7 +42,7 @@ def _clean(field):
     return t if t != "" else None
 
 
-def reference(lines):
+def read_line_by_line(lines):
     """Accepted rows, rejected (key, reason) and skipped keys, read line by line."""
     heads = {}
     for f, n, line in lines:
@@ -84,7 +84,7 @@ def _lines(folder):
 def test_ingest_matches_line_by_line_reading(spark, folder):
     path = data_folder(folder)
     lines = _lines(path)
-    accepted, rejected, skipped = reference(lines)
+    accepted, rejected, skipped = read_line_by_line(lines)
     got = {
         (r.file_name, r.line_no): (r.user_id, r.item_id, r.behavior_type, r.user_geohash, r.item_category, r.event_hour, r.time_day)
         for r in ingest.ingest_log_files(spark, path).collect()

@@ -1,4 +1,4 @@
-"""Regression tests for pitfalls of the original scripts that the library avoids."""
+"""Regression tests for modelling and sampling pitfalls the library avoids."""
 
 from __future__ import annotations
 
