@@ -20,7 +20,7 @@ from ..operators import examples as ex
 from ..operators import metrics as mt
 from ..operators import sampling as sm
 from ..plans import forecast as fc
-from ..plans.model import TreeSettings, fit, score
+from ..plans.model import OneClassError, TreeSettings, fit, score
 from ..session import new_output_dir
 from ..sources import sinks
 from . import common
@@ -107,9 +107,12 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     def day(d: dt.date):
         def go():
             train = sm.downsample_negatives_per_day(examples.where(F.col("label_day") < F.lit(d)), 10, 42)
-            model = fit(train, list(FEATURE_COLUMNS), settings)
             cands = examples.where((F.col("label_day") == F.lit(d)) & (F.col("type_4") < F.lit(ex.SCORING_PURCHASE_CAP)))
-            scored = score(model, cands)
+            try:
+                scored = score(fit(train, list(FEATURE_COLUMNS), settings), cands)
+            except OneClassError:
+                # Without both classes in the history no model is trained and no pair is predicted.
+                scored = cands.withColumn("prediction", F.lit(0.0))
             act = actual.where(F.col("label_day") == F.lit(d)).withColumn("__actual", F.lit(1))
             flagged = scored.select(*ev.PAIR, "prediction").join(act.drop("label_day"), ev.PAIR, "left")
             r = flagged.agg(
