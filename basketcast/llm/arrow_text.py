@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 12 << 20
 SHINGLE_WORDS = 5
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

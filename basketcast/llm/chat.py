@@ -1,8 +1,8 @@
 """Chat transcripts as training examples, one per assistant turn.
 
 A turn is written as ``### role: text</turn>`` and a line feed.  Where a text or role holds a control
-string of this template, or a backslash, a backslash is put before it, so that the written
-form can be read back exactly.  Each assistant turn becomes an example of its own: all turns before it
+string of this template, or a backslash, a backslash breaks it up, so that the written form can
+be read back exactly.  Each assistant turn becomes an example of its own: all turns before it
 as context, and its text alone as the part to learn, given as a span of code points.
 """
 
@@ -16,12 +16,12 @@ TARGET_ROLE = "assistant"
 
 
 def escaped(text: Column) -> Column:
-    """Put a backslash before backslashes and the template's control strings."""
-    return F.regexp_replace(text, r"(\\|#(?=##)|<(?=/turn>))", r"\\$1")
+    """Put a backslash before backslashes and into the template's control strings."""
+    return F.regexp_replace(text, r"(\\|#(?=##)|(?<=<)/(?=turn>))", r"\\$1")
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\([\\#<:])", "$1")
+    return F.regexp_replace(text, r"\\([\\#/:])", "$1")
 
 
 def format_turns(turns: DataFrame) -> DataFrame:

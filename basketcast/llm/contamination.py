@@ -5,7 +5,8 @@ an index of the items' fingerprints that is cut into one block more than bits ma
 fingerprints within that radius agree in at least one block, so none is missed.  What the index finds is
 confirmed by the exact similarity of the two bags of shingles.
 
-Windows without a single shingle of any item have similarity 0 and are not fingerprinted.
+A window has similarity 0 to every item with which it shares no shingle, so only windows around
+shingles of items of their length are fingerprinted.
 """
 
 from __future__ import annotations
@@ -75,9 +76,10 @@ class BlockIndex:
 
 @dataclass(frozen=True)
 class Items:
-    """The items of one pass: their shingles, and an index for each length in shingles."""
+    """The items of one pass: their shingles, in which lengths each occurs, and an index for each length in shingles."""
 
     known: np.ndarray
+    sizes: dict[int, set[int]]
     by_size: dict[int, tuple[list[int], list[np.ndarray], BlockIndex]]
 
     @classmethod
@@ -94,14 +96,23 @@ class Items:
             size: (items, bags, BlockIndex(np.concatenate([fingerprints(bit_sums(bag), np.array([0]), size) for bag in bags])))
             for size, (items, bags) in groups.items()
         }
-        return cls(np.unique(hashes), index)
+        sizes: dict[int, set[int]] = {}
+        for size, (_, bags) in groups.items():
+            for value in np.concatenate(bags).tolist():
+                sizes.setdefault(value, set()).add(size)
+        return cls(np.unique(hashes), sizes, index)
 
     def leaks(self, hashes: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(item, first shingle, shingles, similarity) of each item's best window; ``hits``: where known shingles are."""
         sums = bit_sums(hashes)
-        for size, (items, bags, index) in self.by_size.items():
+        at_size: dict[int, list[int]] = {}
+        for hit in hits.tolist():
+            for size in self.sizes[int(hashes[hit])]:
+                at_size.setdefault(size, []).append(hit)
+        for size, near in at_size.items():
+            items, bags, index = self.by_size[size]
             length = min(size, len(hashes))
-            starts = np.unique(np.clip(hits[:, None] - np.arange(length), 0, len(hashes) - length))
+            starts = np.unique(np.clip(np.array(near)[:, None] - np.arange(length), 0, len(hashes) - length))
             best: dict[int, tuple[float, int]] = {}
             for at, item in zip(*index.near(fingerprints(sums, starts, length))):
                 start = int(starts[at])

@@ -1,9 +1,10 @@
 """Exact duplicates by sorting content.
 
 Texts are range-partitioned and sorted, so equal ones become neighbours and each text is compared in
-full with the one before it.  The identifier is part of the sort key: a text that fills a third of
-the table is spread over many partitions.  Runs that reach a partition's edge are joined with
-those of the neighbouring partitions afterwards.
+full with the one before it.  Splitters are sampled from the beginnings of texts, a hash of the rest and
+the identifier: they stay small however long texts are, and a text that fills a third of the
+table is spread over many partitions.  Runs that reach a partition's edge are joined with those of the
+neighbouring partitions afterwards.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from ..sources.tables import table_path
 from .arrow_text import slices
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+SPLITTER_CHARS = 32
 
 RUNS = "doc_id bigint, part int, edge boolean, keep_id bigint, group_size bigint, text_sha256 string"
 _RUNS = pa.schema(
@@ -75,8 +77,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select("doc_id", normalised(F.col("text")).alias("text"))
-    order = [F.col("text"), F.col("doc_id").asc_nulls_last()]
-    runs = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_runs, RUNS).checkpoint()
+    start, rest, doc_id = F.substring("text", 1, SPLITTER_CHARS), F.xxhash64("text"), F.col("doc_id").asc_nulls_last()
+    runs = rows.repartitionByRange(start, rest, doc_id).sortWithinPartitions(start, rest, "text", doc_id).mapInArrow(_runs, RUNS).checkpoint()
     # At most two edge runs per partition: few enough to broadcast at any input size.
     edges = (
         runs.where("edge")

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..operators.joins import semi_join_small
+from ..session import checkpoint_root, new_output_dir
 from ..sources.tables import table_path
 from .arrow_text import slices
 
@@ -67,14 +68,23 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(rows, "doc_id bigint, line_no int, line_id binary, halves array<bigint>")
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table that several steps read; Parquet takes a fraction of a checkpoint's space."""
+    out = new_output_dir(table.sparkSession, name)
+    table.write.parquet(out)
+    return table.sparkSession.read.parquet(out)
+
+
 def _near(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """line_id of the classes that are one edit away from an earlier one."""
     halves = classes.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
     suspects = halves.join(shared, "half", "left_semi").select("first").distinct()
-    in_docs = suspects.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first.line_no").alias("numbers"))
+    in_docs = suspects.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first.line_no").alias("numbers")).checkpoint()
     line = F.explode(F.transform("numbers", lambda n: F.struct(n.alias("line_no"), F.get(F.split("text", "\n", -1), n).alias("line"))))
-    lines = docs.select("doc_id", "text").join(in_docs, "doc_id").select("doc_id", line.alias("at"))
+    # Few documents have such lines; up to a bound their ids are sent to the scan of the texts.
+    some = semi_join_small(docs.select("doc_id", "text"), in_docs.select("doc_id"), "doc_id")
+    lines = some.join(in_docs, "doc_id").select("doc_id", line.alias("at"))
     lines = lines.select(F.struct("doc_id", "at.line_no").alias("first"), "at.line").checkpoint()
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +108,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     edit away from an earlier line that goes itself.
     """
     checkpoint_root(docs.sparkSession)
-    lines = _lines(docs).checkpoint()
+    lines = _stored(_lines(docs), "lines")
     place = F.struct("doc_id", "line_no")
-    classes = lines.groupBy("line_id").agg(F.min(place).alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n")).checkpoint()
+    classes = lines.groupBy("line_id").agg(F.min(place).alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n"))
+    classes = _stored(classes, "line-classes")
     near = _near(docs, classes).withColumn("near", F.lit(True))
     dropped = classes.select("line_id", "first", "n").join(near, "first", "left").where("near OR n > 1")
     later = lines.select("doc_id", "line_no", "line_id").join(dropped, "line_id").where(F.col("near").isNotNull() | (place != F.col("first")))

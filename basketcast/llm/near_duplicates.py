@@ -32,7 +32,7 @@ SHARED = 10
 LEAST_ESTIMATE = 0.44
 
 SHORT_LIST = 12
-BLOCK_MEMBERS = 512
+BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1_000_000
 COLUMNS_AT_ONCE = 4096
 

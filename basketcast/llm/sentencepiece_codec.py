@@ -28,7 +28,7 @@ from .arrow_text import ragged_take, running_sum, slices
 from .word_ids import WordIds, joined
 
 MARK = "▁"
-KNOWN_PAIRS = 2_000_000
+KNOWN_PAIRS = 500_000
 
 CODED = "doc_id bigint, n_tokens bigint, token_ids array<int>, decoded string"
 _CODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..session import new_output_dir
 from ..sources.tables import table_path
 from .arrow_text import ragged_take, running_sum, slices, split_words
-from .word_ids import WordIds, joined
+from .word_ids import WordIds
 
 END_ID = 2
 ROW_GROUP_BYTES = 16 << 20
@@ -50,17 +50,26 @@ def word_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     A word's closing punctuation is a token run of its own when a letter comes before it, so
     only the different stems and endings are encoded.
     """
-    stems = [w.rstrip(ENDINGS) for w in words]
-    stems = [s if s and s[-1].isalpha() else w for s, w in zip(stems, words)]
-    parts = list(dict.fromkeys([*stems, *(w[len(s) :] for s, w in zip(stems, words) if len(s) < len(w))]))
-    calls = [parts[i : i + WORDS_A_CALL] for i in range(0, len(parts), WORDS_A_CALL)]
-    of: dict[str, list[int]] = {"": []}
-    for call, encoding in zip(calls, tokenizer.encode_batch([" ".join(c) for c in calls], add_special_tokens=False)):
+    slots: dict[str, int] = {"": 0}
+    used = []
+    for word in words:
+        stem = word.rstrip(ENDINGS)
+        if not stem or not stem[-1].isalpha():
+            stem = word
+        used.append(slots.setdefault(stem, len(slots)))
+        used.append(slots.setdefault(word[len(stem) :], len(slots)))
+    parts = list(slots)[1:]
+    counts, ids = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+    for i in range(0, len(parts), WORDS_A_CALL):
+        call = parts[i : i + WORDS_A_CALL]
+        encoding = tokenizer.encode(" ".join(call), add_special_tokens=False)
         starts = running_sum(np.fromiter(map(len, call), np.int64, len(call)) + 1)
-        first = np.searchsorted([o[0] for o in encoding.offsets], starts).tolist()
-        ids = encoding.ids
-        of.update(zip(call, (ids[a:b] for a, b in zip(first, first[1:]))))
-    return joined([of[s] + of[w[len(s) :]] for s, w in zip(stems, words)])
+        counts.append(np.diff(np.searchsorted([o[0] for o in encoding.offsets], starts)))
+        ids.append(np.array(encoding.ids, np.int32))
+    lengths = np.concatenate(counts)
+    starts, used = running_sum(lengths)[:-1], np.array(used, np.int64)
+    taken = lengths[used]
+    return running_sum(taken)[::2], np.concatenate(ids)[ragged_take(starts[used], taken)]
 
 
 def encode(texts: pa.Array, path: str, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:

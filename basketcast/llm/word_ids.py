@@ -8,34 +8,33 @@ import numpy as np
 
 from .arrow_text import running_sum
 
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordIds:
-    """Encodes each different word once; beyond ``limit`` words it starts anew, so memory stays bounded.
+    """Encodes words, each of the first ``limit`` different ones only once, so memory stays bounded.
 
     ``encode`` takes a list of words and returns (bounds, ids).
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = REMEMBERED_WORDS):
         self.encode, self.limit = encode, limit
-        self._clear()
-
-    def _clear(self) -> None:
         self.slots: dict[str, int] = {}
         self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(starts, lengths, ids): word i has the ids ``ids[starts[i]:starts[i] + lengths[i]]``."""
-        if len(self.slots) > self.limit:
-            self._clear()
-        if new := [w for w in dict.fromkeys(words) if w not in self.slots]:
-            bounds, ids = self.encode(new)
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
-            self.ids = np.concatenate([self.ids, ids])
-        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-        return self.bounds[slots], self.bounds[slots + 1] - self.bounds[slots], self.ids
+        """(starts, lengths, ids): word i, different from all others, has the ids ``ids[starts[i]:starts[i] + lengths[i]]``."""
+        known = len(self.slots)
+        slots = np.fromiter((self.slots.get(w, -1) for w in words), np.int64, len(words))
+        unknown = np.flatnonzero(slots < 0)
+        new = [words[i] for i in unknown]
+        slots[unknown] = known + np.arange(len(new))
+        more, ids = self.encode(new)
+        bounds, ids = np.concatenate([self.bounds, self.bounds[-1] + more[1:]]), np.concatenate([self.ids, ids])
+        if known + len(new) <= self.limit:
+            self.slots.update(zip(new, range(known, known + len(new))))
+            self.bounds, self.ids = bounds, ids
+        return bounds[slots], bounds[slots + 1] - bounds[slots], ids
 
 
 def joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
