@@ -42,11 +42,6 @@ def feature_columns(counts=COUNT_COLUMNS) -> list[Column]:
     return [e.alias(name) for e, name in zip(exprs, FEATURE_COLUMNS)]
 
 
-def with_features(df: DataFrame, counts=COUNT_COLUMNS) -> DataFrame:
-    """Append t1..t9 computed from the four count columns."""
-    return df.select("*", *feature_columns(counts))
-
-
 def rule_prediction(threshold: float = 3.0) -> Column:
     """Model-free baseline: predict a buyer when the intent score reaches a threshold."""
     return F.when(intent_score() >= F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0))

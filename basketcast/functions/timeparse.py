@@ -34,8 +34,3 @@ def event_hour(time_col="time") -> Column:
 def is_canonical(time_col="time") -> Column:
     """True when the stored text is exactly the 13 characters ``yyyy-MM-dd HH``."""
     return F.length(_col(time_col)) == F.lit(CANONICAL_LENGTH)
-
-
-def day_prefix(time_col="time") -> Column:
-    """The first ten characters of the stored text, compared as text."""
-    return F.substring(_col(time_col), 1, 10)

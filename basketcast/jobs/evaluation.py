@@ -44,19 +44,10 @@ def split_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SPLIT_HOLDOUT_SQL = f"""
-WITH {VALID_EVENTS_CTE}, {DAILY_COUNTS_CTE}, {examples_sql("2014-12-17", "2014-12-18")},
-pairs AS (
-  SELECT user_id, item_id, max(label) AS stratum, {_hash_sql(f"split:{SEED}", "user_id, item_id")} AS h
-  FROM ex GROUP BY user_id, item_id
-),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY h, user_id, item_id) AS r,
-         count(*) OVER (PARTITION BY stratum) AS n
-  FROM pairs
-)
-SELECT e.label_day, e.user_id, e.item_id, e.label,
-  CASE WHEN r <= round(n * 0.7) THEN 'train' ELSE 'holdout' END AS side
-FROM ex e JOIN ranked p ON p.user_id = e.user_id AND p.item_id = e.item_id
+WITH {VALID_EVENTS_CTE}, {DAILY_COUNTS_CTE}, {examples_sql("2014-12-17", "2014-12-18")}
+SELECT label_day, user_id, item_id, label,
+  CASE WHEN {_hash_sql(str(SEED), "user_id, item_id")} < floor(0.7 * 4294967296) THEN 'train' ELSE 'holdout' END AS side
+FROM ex
 """
 
 

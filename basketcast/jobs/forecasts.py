@@ -60,7 +60,8 @@ def cross_validate_window_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The published configurations side by side: holdout metrics and predicted-pair counts."""
-    daily = fc.cut_lineage(common.daily(spark, folder))
+    # The longest window before the first label day starts on 2014-12-13.
+    daily = fc.cut_lineage(common.daily(spark, folder).where("time_day >= DATE '2014-12-13'"))
     runs = [
         dataclasses.replace(fc.SHORT_WINDOW, ratio=20),
         dataclasses.replace(fc.SHORT_WINDOW, ratio=30),
@@ -101,12 +102,14 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     examples = fc.cut_lineage(
         ex.training_features(daily, ex.day_range(FIRST_LABEL_DAY, BACKTEST_LAST_DAY), 3, ex.TRAINING_PURCHASE_CAP)
     )
+    # Sampling is per label day, so every day's history is a part of one stored sample.
+    sampled = fc.cut_lineage(sm.downsample_negatives_per_day(examples, 10, 42))
     actual = daily.where(F.col("type_4") > 0).select(F.col("time_day").alias("label_day"), *ev.PAIR)
     settings = fc.SHORT_WINDOW.trees
 
     def day(d: dt.date):
         def go():
-            train = sm.downsample_negatives_per_day(examples.where(F.col("label_day") < F.lit(d)), 10, 42)
+            train = sampled.where(F.col("label_day") < F.lit(d))
             cands = examples.where((F.col("label_day") == F.lit(d)) & (F.col("type_4") < F.lit(ex.SCORING_PURCHASE_CAP)))
             try:
                 scored = score(fit(train, list(FEATURE_COLUMNS), settings), cands)
@@ -147,7 +150,7 @@ DAY_ROW_ORDER = ["label_day", "time_day", "user_id", "item_id"]
 def forecast_daily_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Day-grain count model: five-fold CV on 'train' (label days 12-16, 17) and 'test' (12-18), then a 12-19 forecast."""
     behavior = ev.dedupe_events(common.behavior(spark, folder))
-    daily = fc.cut_lineage(ev.daily_counts(ev.catalog_events(behavior, common.items(spark, folder))))
+    daily = fc.cut_lineage(ev.daily_counts(ev.catalog_events(behavior, common.items(spark, folder))).where("time_day >= DATE '2014-12-13'"))
     tables = {
         "train": ex.daily_training_rows(daily, ["2014-12-16", "2014-12-17"], 3),
         "test": ex.daily_training_rows(daily, ["2014-12-18"], 3),

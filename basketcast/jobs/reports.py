@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import approx
 from ..operators import events as ev
+from ..operators import examples as ex
 from ..operators import reports as rp
 from ..sources import tables
 from . import common
-from .common import VALID_EVENTS_CTE
+from .common import DAILY_COUNTS_CTE, VALID_EVENTS_CTE, examples_sql
 
 LOG_FIRST_DAY = "2014-11-18"
 LOG_LAST_DAY = "2014-12-18"
@@ -250,3 +251,54 @@ SELECT time_day, item_id,
     AS purchase_per_view
 FROM cat GROUP BY time_day, item_id
 """
+
+
+def category_next_day_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label day and item category: pairs active in the three days before, and those that buy on the day."""
+    daily = common.daily(spark, folder)
+    categories = common.items(spark, folder).where("item_id IS NOT NULL").groupBy("item_id").agg(F.min("item_category").alias("item_category"))
+    active = ex.labelled_examples(daily, ex.day_range("2014-11-21", "2014-12-18"), 3, None)
+    per_item = active.groupBy("label_day", "item_id").agg(F.count("*").alias("pairs"), F.sum("label").cast("bigint").alias("buying_pairs"))
+    totals = per_item.join(categories, "item_id").groupBy("label_day", "item_category")
+    totals = totals.agg(F.sum("pairs").alias("pairs"), F.sum("buying_pairs").alias("buying_pairs"))
+    return totals.withColumn("rate", F.col("buying_pairs") / F.col("pairs"))
+
+
+CATEGORY_NEXT_DAY_RATE_SQL = f"""
+WITH {VALID_EVENTS_CTE}, {DAILY_COUNTS_CTE}, {examples_sql("2014-11-21", "2014-12-18", cap=None)},
+c AS (SELECT item_id, min(item_category) AS item_category FROM item_subset GROUP BY item_id)
+SELECT label_day, item_category, count(*) AS pairs, CAST(sum(label) AS BIGINT) AS buying_pairs, sum(label) / count(*) AS rate
+FROM ex JOIN c USING (item_id) GROUP BY ALL
+"""
+
+
+def user_recency_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label day and pair active in the three days before: whole hours since its last view, cart and purchase.
+
+    The latest event may be older than the three days, so each pair's days carry its last hours forward and
+    no row is copied to more than three label days.
+    """
+    kinds = {"view": 1, "cart": 3, "purchase": 4}
+    events = common.catalog_events(spark, folder)
+    last = {k: F.max(F.when(F.col("behavior_type") == code, F.col("event_hour"))) for k, code in kinds.items()}
+    days = events.groupBy("time_day", "user_id", "item_id").agg(*[c.alias(k) for k, c in last.items()])
+    so_far = Window.partitionBy("user_id", "item_id").orderBy("time_day")
+    days = days.select("time_day", "user_id", "item_id", *[F.max(k).over(so_far).alias(k) for k in kinds])
+    label_day = F.explode(F.transform(F.sequence(F.lit(1), F.lit(3)), lambda n: F.date_add("time_day", n)))
+    rows = days.withColumn("label_day", label_day).where("label_day BETWEEN DATE '2014-11-21' AND DATE '2014-12-19'")
+    # The latest hours are those of the pair's last active day.
+    latest = rows.groupBy("label_day", "user_id", "item_id").agg(*[F.max(k).alias(k) for k in kinds])
+    hours = {k: F.timestamp_diff("HOUR", F.col(k), F.col("label_day").cast("timestamp_ntz")) for k in kinds}
+    return latest.select("label_day", "user_id", "item_id", *[h.cast("bigint").alias(f"hours_since_{k}") for k, h in hours.items()])
+
+
+USER_RECENCY_FEATURES_SQL = f"""
+WITH {VALID_EVENTS_CTE},
+labels AS (SELECT CAST(d AS DATE) AS label_day FROM generate_series(DATE '2014-11-21', DATE '2014-12-19', INTERVAL 1 DAY) t(d))
+SELECT label_day, user_id, item_id,
+  date_diff('hour', max(event_hour) FILTER (behavior_type = 1), CAST(label_day AS TIMESTAMP)) AS hours_since_view,
+  date_diff('hour', max(event_hour) FILTER (behavior_type = 3), CAST(label_day AS TIMESTAMP)) AS hours_since_cart,
+  date_diff('hour', max(event_hour) FILTER (behavior_type = 4), CAST(label_day AS TIMESTAMP)) AS hours_since_purchase
+FROM labels JOIN cat ON time_day < label_day
+GROUP BY label_day, user_id, item_id HAVING max(time_day) >= label_day - INTERVAL 3 DAY
+"""

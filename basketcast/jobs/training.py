@@ -16,6 +16,7 @@ from ..operators import events as ev
 from ..operators import examples as ex
 from ..session import new_output_dir
 from ..sources import sinks
+from ..sources.sinks import write_and_read_parquet
 from . import common
 from .common import DAILY_COUNTS_CTE, VALID_EVENTS_CTE, examples_sql, features_sql
 
@@ -339,11 +340,9 @@ def incremental_training_examples(spark: SparkSession, folder: str) -> DataFrame
     """Run the per-day example job for every label day into one stored table."""
     from ..plans.incremental import ExampleStore
 
-    from ..plans.forecast import cut_lineage
-
     store = ExampleStore(spark, new_output_dir(spark, "examples"))
-    # Every day's run reads the same daily counts, so they are rolled up once.
-    daily = cut_lineage(common.daily(spark, folder))
+    # The counts are rolled up once; stored by day, each run reads only its window's partitions.
+    daily = write_and_read_parquet(spark, common.daily(spark, folder), new_output_dir(spark, "daily_counts"), "time_day")
     for day in _label_days():
         store.run_day(daily, day, WINDOW)
     return store.read()

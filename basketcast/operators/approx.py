@@ -1,7 +1,6 @@
 """Approximate statistics that stay cheap on the whole log.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) with a chosen
-  relative standard deviation; each group keeps a fixed-size sketch;
+* distinct counts use HyperLogLog sketches; per item they start sparse, since most items have few users;
 * quantiles use Greenwald-Khanna summaries (``percentile_approx``);
 * heavy hitters use the frequent-items summary (``DataFrame.stat.freqItems``),
   whose candidates include every item above the support threshold; only those
@@ -14,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .events import PAIR
-from .joins import bounded_broadcast
 
 
-def approx_distinct_users_per_item(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users_per_item(events: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Per (day, item): estimated distinct users."""
     return events.groupBy("time_day", "item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).cast("bigint").alias("users")
     )
 
 
@@ -55,7 +53,7 @@ def heavy_hitter_items(events: DataFrame, k: int = 50, support: float = 0.001) -
     """
     cand = events.select("item_id").stat.freqItems(["item_id"], support)
     ids = cand.select(F.explode("item_id_freqItems").alias("item_id"))
-    counted = events.select("item_id").join(bounded_broadcast(ids.distinct()), "item_id", "left_semi")
+    counted = events.select("item_id").join(F.broadcast(ids.distinct()), "item_id", "left_semi")
     return (
         counted.groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("events"))

@@ -25,8 +25,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 def semi_join_small(big: DataFrame, small: DataFrame, on, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows of ``big`` with a match in ``small``; ``small`` is broadcast if bounded."""
     return big.join(bounded_broadcast(small, max_rows), on, "left_semi")
-
-
-def anti_join_small(big: DataFrame, small: DataFrame, on, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Rows of ``big`` without a match in ``small``; ``small`` is broadcast if bounded."""
-    return big.join(bounded_broadcast(small, max_rows), on, "left_anti")

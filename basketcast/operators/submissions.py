@@ -71,11 +71,10 @@ def leaderboard(scores: DataFrame) -> DataFrame:
 
 
 def submission_pairs(submitted: DataFrame, run_id: str, target_day) -> DataFrame:
-    """Distinct non-NULL pairs of one run and day, in numeric order."""
+    """Distinct non-NULL pairs of one run and day, once each."""
     return (
         submitted.where((F.col("run_id") == F.lit(run_id)) & (F.col("target_day") == F.lit(target_day)))
         .where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
         .select(*PAIR)
         .distinct()
-        .orderBy(*PAIR)
     )

@@ -143,9 +143,3 @@ def accepted_events(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-
-
-def skipped_lines(lines: DataFrame) -> DataFrame:
-    """Header lines, blank lines and header copies (the lines ingest ignores)."""
-    parsed_keys = parse_lines(lines).select("file_name", "line_no")
-    return lines.join(parsed_keys, ["file_name", "line_no"], "left_anti")

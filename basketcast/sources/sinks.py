@@ -61,11 +61,10 @@ def read_pairs_csv(spark: SparkSession, path: str, header: bool = False) -> Data
 def write_submission_csv(df: DataFrame, path: str) -> None:
     """One CSV file headed user_id,item_id; rows unique and ordered numerically.
 
-    The sort is global (range partitioned), then ``coalesce(1)`` concatenates
-    the sorted ranges in order into the single output file.
+    The file is sorted in the task that writes it, so its order doesn't depend on where rows were.
     """
-    pairs = df.select("user_id", "item_id").dropDuplicates().orderBy("user_id", "item_id")
-    pairs.coalesce(1).write.mode("errorifexists").csv(path, header=True)
+    pairs = df.select("user_id", "item_id").dropDuplicates().repartition(1).sortWithinPartitions("user_id", "item_id")
+    pairs.write.mode("errorifexists").csv(path, header=True)
 
 
 def save_catalog_table(df: DataFrame, name: str, path: str) -> None:

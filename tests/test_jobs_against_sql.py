@@ -52,6 +52,8 @@ CASES = {
     "pair_history": (reports.pair_history, reports.PAIR_HISTORY_SQL),
     "events_by_area": (reports.events_by_area, reports.EVENTS_BY_AREA_SQL),
     "item_conversion_by_day": (reports.item_conversion_by_day, reports.ITEM_CONVERSION_BY_DAY_SQL),
+    "category_next_day_rate": (reports.category_next_day_rate, reports.CATEGORY_NEXT_DAY_RATE_SQL),
+    "user_recency_features": (reports.user_recency_features, reports.USER_RECENCY_FEATURES_SQL),
     "split_holdout": (evaluation.split_holdout, evaluation.SPLIT_HOLDOUT_SQL),
     "downsample_negatives": (evaluation.downsample_negatives, evaluation.DOWNSAMPLE_NEGATIVES_SQL),
     "stratified_folds": (evaluation.stratified_folds, evaluation.STRATIFIED_FOLDS_SQL),
