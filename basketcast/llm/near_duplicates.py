@@ -34,7 +34,7 @@ LEAST_ESTIMATE = 0.44
 SHORT_LIST = 12
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1_000_000
-COLUMNS_AT_ONCE = 4096
+COLUMNS_AT_ONCE = 1024
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -113,15 +113,14 @@ def links_among(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
         holds = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
         holds[rows[a:b], columns[a:b] - start] = 1
         common += holds @ holds.T
-    common = common.astype(np.int64)
-    similar = 100 * common >= PERCENT * (sizes[:, None] + sizes - common)
     links, reached = [], np.zeros(len(sets), bool)
     for first in range(len(sets)):
         border = [] if reached[first] else [first]
         reached[first] = True
         while border:
             at = border.pop()
-            new = np.flatnonzero(similar[at] & ~reached)
+            shared = common[at].astype(np.int64)
+            new = np.flatnonzero((100 * shared >= PERCENT * (sizes[at] + sizes - shared)) & ~reached)
             reached[new] = True
             border += new.tolist()
             links += [(int(nodes[at]), int(nodes[k])) for k in new]
