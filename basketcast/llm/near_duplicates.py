@@ -71,16 +71,21 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 def _inverted_lists(nodes: DataFrame) -> DataFrame:
     """Rows (value, node, n_shingles, members, total): lists of two or more nodes under their rarest values."""
-    held = nodes.select("node", "n_shingles", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    held = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     shared = held.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     held = held.join(shared, "value")
     # Values that no other node holds are rarer than all these, and make no list.
     by_node = Window.partitionBy("node")
-    alone = F.col("kept") - F.count("*").over(by_node)
+    kept = F.least("n_shingles", F.lit(SKETCH))
+    alone = kept - F.count("*").over(by_node)
     nth = F.row_number().over(by_node.orderBy("holders", "value"))
-    least_shared = F.least(F.lit(SHARED), F.ceil(F.col("kept") * PERCENT / 100))
-    rare = held.withColumn("rank", nth + alone).where(F.col("rank") <= F.col("kept") - least_shared + 1).select("value", "node", "n_shingles")
-    sizes = rare.groupBy("value").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("total")).where("members > 1")
+    least_shared = F.least(F.lit(SHARED), F.ceil(kept * PERCENT / 100))
+    rare = held.withColumn("rank", nth + alone).where(F.col("rank") <= kept - least_shared + 1).select("value", "node", "n_shingles")
+    sizes = rare.groupBy("value").agg(
+        F.count("*").alias("members"), F.sum("n_shingles").alias("total"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")
+    )
+    # Lists with the same members lead to the same links, so one of them is enough.
+    sizes = sizes.where("members > 1").groupBy("members", "total", "first", "all").agg(F.min("value").alias("value")).drop("first", "all")
     return rare.join(sizes, "value").checkpoint()
 
 
