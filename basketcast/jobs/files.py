@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.features import COUNT_COLUMNS, feature_columns
 from ..operators import examples as ex
 from ..session import new_output_dir
 from ..sources import csv_tables
@@ -53,3 +56,14 @@ window_counts AS (
 {WINDOW_FEATURES_SQL_TEXT}
 """
 
+
+def text_examples(spark: SparkSession, path: str, purchase_cap: int = 20) -> DataFrame:
+    """Features and indexed labels of training examples stored as a headed text CSV.
+
+    Cells are converted leniently, rows with a missing number or ``purchase_cap`` or more purchases are
+    dropped, and ``label_index`` numbers the labels by falling frequency, the smaller one first on a tie.
+    """
+    rows = csv_tables.read_text_csv(spark, path, [*COUNT_COLUMNS, "label"]).na.drop(subset=[*COUNT_COLUMNS, "label"])
+    keys = [F.col(c).cast("bigint").alias(c) for c in ("user_id", "item_id")]
+    examples = rows.where(F.col("type_4") < purchase_cap).select(*keys, *feature_columns(), "label")
+    return StringIndexer(inputCol="label", outputCol="label_index").fit(examples).transform(examples)

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from basketcast.jobs.files import text_examples
 from basketcast.sources import csv_tables
 
 
@@ -37,6 +38,15 @@ def test_text_csv_converts_numbers_leniently(spark):
     assert [tuple(r) for r in rows] == [("1", 3.0, -1.0), ("2", None, None)]
 
 
+def test_text_examples_drop_incomplete_rows_and_index_labels(spark):
+    head = "user_id,item_id,type_1,type_2,type_3,type_4,label\n"
+    path = _write(head + "1,10, 3.0 ,1,0,0,1.0\n2,10,NaN,1,0,0,0.0\n3,10,,1,0,0,0.0\n4,10,1,0,0,20,0.0\n5,10,1,0,0,1,0.0\n")
+    rows = {r["user_id"]: r for r in text_examples(spark, path).collect()}
+    assert rows.keys() == {1, 5}
+    assert (rows[1]["t1"], rows[1]["t2"], rows[1]["t5"], rows[1]["t6"]) == (3.0, 2.0, 5.0, 0.8)
+    assert (rows[5]["label_index"], rows[1]["label_index"]) == (0.0, 1.0)
+
+
 def test_missing_column_is_an_error(spark):
     path = _write("user_id,item_id\n1,2\n")
     with pytest.raises(ValueError):
