@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast, semi_join_small
 from ..session import checkpoint_root
 from ..sources.tables import table_path
 from .arrow_text import shingles, slices, split_words, word_hashes
@@ -179,8 +180,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = filled.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")).checkpoint()
     lists = _inverted_lists(nodes)
     pairs = _candidates(lists, nodes).checkpoint()
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(lists.where(F.col("members") > SHORT_LIST).select("node")).distinct()
-    sets = shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")).withColumnRenamed("doc_id", "node").checkpoint()
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(lists.where(F.col("members") > SHORT_LIST).select("node")).distinct().checkpoint()
+    # Few documents need their full sets, so their ids go to the texts and the texts stay in place.
+    sets = shingle_sets(semi_join_small(docs.select("doc_id", "text"), wanted, "doc_id")).withColumnRenamed("doc_id", "node").checkpoint()
     links = _confirmed(pairs, sets).unionByName(_links_in_long_lists(lists, sets))
     found = connected_components(links)
     members = all_sets.join(nodes.select("set_id", "node"), "set_id", "left").join(found, "node", "left")
@@ -190,7 +192,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with all its columns; rows without an id are dropped."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    gone = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept").select("doc_id").checkpoint()
+    return docs.where("doc_id IS NOT NULL").join(bounded_broadcast(gone), "doc_id", "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
