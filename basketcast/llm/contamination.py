@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .arrow_text import SHINGLE_WORDS, running_sum, shingles, slices, split_words, word_hashes
+from .dropping import without_ids
 
 SIMILARITY = 0.75
 BITS = 64
@@ -163,7 +164,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, items_a_pass: int = I
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_ids(docs, benchmark_leaks(docs, benchmark))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

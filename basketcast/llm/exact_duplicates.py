@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 from ..sources.tables import table_path
 from .arrow_text import slices
+from .dropping import only_kept
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SPLITTER_CHARS = 32
@@ -96,7 +97,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; rows without an id are dropped."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return only_kept(docs, exact_duplicates(docs))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

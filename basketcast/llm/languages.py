@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .arrow_text import slices
+from .dropping import only_kept
 
 PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 2_000
@@ -132,7 +133,7 @@ def held_out() -> Column:
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, with all their columns; rows without an id are dropped."""
     found = identify_languages(docs, learn_profiles(docs.where(~held_out())))
-    return docs.join(found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id").distinct(), "doc_id", "left_semi")
+    return only_kept(docs, found.select("doc_id", (F.col("lang_pred") != UNDETERMINED).alias("kept")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,11 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import bounded_broadcast, semi_join_small
+from ..operators.joins import semi_join_small
 from ..session import checkpoint_root
 from ..sources.tables import table_path
 from .arrow_text import shingles, slices, split_words, word_hashes
 from .components import connected_components
+from .dropping import only_kept
 
 PERCENT = 75
 SKETCH = 32
@@ -192,8 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with all its columns; rows without an id are dropped."""
-    gone = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept").select("doc_id").checkpoint()
-    return docs.where("doc_id IS NOT NULL").join(bounded_broadcast(gone), "doc_id", "left_anti")
+    return only_kept(docs, near_duplicates(docs))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,9 @@ from .word_ids import WordIds, joined
 
 MARK = "▁"
 KNOWN_PAIRS = 500_000
+KNOWN_WORDS = 400_000
+# Positions and ids of a slice take some 30 times its size for a moment.
+SLICE_BYTES = 3 << 20
 
 CODED = "doc_id bigint, n_tokens bigint, token_ids array<int>, decoded string"
 _CODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
@@ -68,7 +71,7 @@ class Codec:
         self.lengths = {ending: sorted(n, reverse=True) for ending, n in lengths.items()}
         self.signs = pa.array(signs, pa.binary())
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.known = WordIds(self._encode_new)
+        self.known = WordIds(self._encode_new, KNOWN_WORDS)
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours in rank order, the leftmost of equal ones first."""
@@ -157,7 +160,7 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
     """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             bounds, ids = codec(path).encode(batch["text"])
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
