@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 12 << 20
+# Word positions and hashes of a slice take some 30 times its size for a moment.
+SLICE_BYTES = 3 << 20
 SHINGLE_WORDS = 5
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
