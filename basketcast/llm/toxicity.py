@@ -93,9 +93,13 @@ class ToxicityModel:
         return score
 
 
-def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
-    """Fit embeddings and softmax on labelled texts, by stochastic gradient descent with adaptive rates."""
-    base = float((toxic.sum() + 1) / (len(toxic) + 2))
+def train(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray | None = None, seed: int = 7) -> ToxicityModel:
+    """Fit embeddings and softmax on labelled texts, by stochastic gradient descent with adaptive rates.
+
+    ``weights`` says how many documents each text stands for; base rate, slope and bias follow from it.
+    """
+    weights = np.ones(len(toxic)) if weights is None else weights
+    base = float((weights[toxic].sum() + 1) / (weights.sum() + 2))
     bounds, codes, vocabulary = split_words(texts)
     if not len(codes) or toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(BUCKETS), 0.0, float(np.log(base / (1 - base))), base)
@@ -139,21 +143,23 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
             squares += np.bincount(ids, (back**2).mean(axis=1), BUCKETS).astype(np.float32)
             for k in range(DIMENSIONS):
                 vectors[:, k] -= RATE * np.bincount(ids, back[:, k], BUCKETS).astype(np.float32) / np.sqrt(squares)
-    return _calibrated(model(), bounds, codes, vocabulary, toxic)
+    return _calibrated(model(), bounds, codes, vocabulary, toxic, weights / weights.mean())
 
 
-def _calibrated(model: ToxicityModel, bounds: np.ndarray, codes: np.ndarray, vocabulary: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Fit slope and bias of the document's score to the labels by Newton's method."""
+def _calibrated(
+    model: ToxicityModel, bounds: np.ndarray, codes: np.ndarray, vocabulary: pa.Array, toxic: np.ndarray, shares: np.ndarray
+) -> ToxicityModel:
+    """Fit slope and bias of the document's score to the labels by Newton's method, each text counted by its share."""
     odds, edges = model.window_odds(bounds, codes, vocabulary)
     filled = np.diff(edges) > 0
-    x, y = np.maximum.reduceat(odds, edges[:-1][filled]), toxic[filled].astype(float)
+    x, y, shares = np.maximum.reduceat(odds, edges[:-1][filled]), toxic[filled].astype(float), shares[filled]
     scale = x.std() or 1.0
     design = np.stack([x / scale, np.ones_like(x)], axis=1)
     weights = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        curve = design.T @ (design * (p * (1 - p))[:, None]) + 1e-2 * np.eye(2)
-        weights -= np.linalg.solve(curve, design.T @ (p - y) + 1e-2 * weights)
+        curve = design.T @ (design * (shares * p * (1 - p))[:, None]) + 1e-2 * np.eye(2)
+        weights -= np.linalg.solve(curve, design.T @ (shares * (p - y)) + 1e-2 * weights)
     return ToxicityModel(model.odds, float(weights[0] / scale), float(weights[1]), model.empty)
 
 
@@ -161,13 +167,16 @@ def learn_toxicity(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, chars
     """Train on documents (doc_id, text, toxic).
 
     About ``per_label`` texts of each label, none longer than ``chars``, come to the driver, chosen by a
-    hash of their id.  Rows with a null text or label teach nothing.
+    hash of their id.  Each stands for all documents of its label that were not chosen, so that the base
+    rate is that of all rows.  Rows with a null text or label teach nothing.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull() & (F.length("text") <= chars))
     counts = {bool(r["toxic"]): r["count"] for r in labelled.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, max(1, counts.get(True, 0) // per_label)).otherwise(max(1, counts.get(False, 0) // per_label))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), share) == 0).select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool))
+    toxic = sample["toxic"].to_numpy().astype(bool)
+    stands_for = [counts.get(label, 0) / max(1, (toxic == label).sum()) for label in (False, True)]
+    return train(sample["text"].combine_chunks(), toxic, np.where(toxic, stands_for[1], stands_for[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
