@@ -1,8 +1,8 @@
 """Find credentials in texts by rules and by learned formats.
 
 Three rules find the well-known shapes: values assigned to a telling name, access key ids and long
-hexadecimal strings.  What they find in a bounded sample of documents also labels credentials by
-kind, from which a probabilistic automaton per kind is inferred (``formats``).  Every other
+hexadecimal strings.  What they find also labels credentials by kind, and from a bounded sample of
+each kind a probabilistic automaton is inferred (``formats``).  Every other
 long mixed run of letters and digits is then scored by how likely such a format produces it, so that
 keys without a telling name are found too.
 """
@@ -39,7 +39,6 @@ MIN_ASSIGNED = 6
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 LETTER, DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 
-SAMPLE_DOCUMENTS = 20_000
 SAMPLE_CREDENTIALS = 400
 MIN_EXAMPLES = 20
 
@@ -72,15 +71,12 @@ def _joined(spans: list[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda s: (s[0], ORDER[s[2]])))
 
 
-def learn_formats(
-    docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, credentials: int = SAMPLE_CREDENTIALS
-) -> list[tuple[Automaton, float]]:
-    """Infer one automaton, and its least accepted score, per kind that the rules find in a sample.
+def learn_formats(docs: DataFrame, credentials: int = SAMPLE_CREDENTIALS) -> list[tuple[Automaton, float]]:
+    """Infer one automaton, and its least accepted score, per kind of which the rules find enough values.
 
-    The sample holds about ``documents`` documents chosen by a hash of their id; at most
-    ``credentials`` different values of each kind come to the driver.
+    All documents are read, so a kind that is rare among them is learned too; at most ``credentials``
+    different values of each kind, chosen by a hash, come to the driver.
     """
-    share = max(1, docs.count() // documents)
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -88,8 +84,7 @@ def learn_formats(
             yield pa.RecordBatch.from_pylist([{"kind": k, "value": v} for k, v in sorted(found)], schema=labelled)
 
     labelled = pa.schema([("kind", pa.string()), ("value", pa.string())])
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
-    values = chosen.mapInArrow(label, "kind string, value string").distinct()
+    values = docs.select("text").mapInArrow(label, "kind string, value string").distinct()
     nth = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
     by_kind = defaultdict(list)
     for row in values.withColumn("nth", nth).where(F.col("nth") <= credentials).collect():
