@@ -2,7 +2,7 @@
 
 One hash function orders all shingles, and a document's sketch keeps its ``SKETCH`` smallest ones.
 Documents with equal shingle sets are one node from the start.  Two sets that are similar enough share
-more than ``SHARED`` retained values (with a chance of about one in ten million to miss), so a pair must
+at least ``SHARED`` values of their union's sketch (with a chance of about 3 in 100 million to miss), so a pair must
 meet in the inverted list of one of its rarest values: a passage that thousands of documents
 quote makes no candidates unless it makes up most of them.  Pairs from short lists are kept if the
 sketch of their union says so, and confirmed on the full sets.  In long lists, which are families of near
@@ -30,8 +30,8 @@ from .dropping import only_kept
 PERCENT = 75
 SKETCH = 32
 SHARED = 10
-# Four standard deviations below the similarity that is asked for.
-LEAST_ESTIMATE = 0.44
+# What the union's sketch must show before the full sets are compared.
+LEAST_ESTIMATE = SHARED / SKETCH
 
 SHORT_LIST = 12
 BLOCK_MEMBERS = 1024
