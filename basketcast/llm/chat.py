@@ -28,7 +28,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     """Rows (conv_id, text, loss_start, loss_end, complete): the examples of each conversation.
 
     ``turns`` has conv_id, turn, role and text; turns are ordered by turn, then role and text.  A null
-    role or text counts as empty.  A conversation whose last turn is not the assistant's gets one
+    role or text counts as empty, and turns with a null conv_id are one conversation.  A conversation whose last turn is not the assistant's gets one
     more example with all its turns and nothing to learn, so no turn is lost; ``complete`` marks
     the example that holds the whole conversation.  A conversation must fit in one row, as
     its last example does.
@@ -94,4 +94,6 @@ def digest(examples: DataFrame) -> DataFrame:
     learned = F.array_join(F.transform("targets", lambda t: t["target"]), "")
     loss = targets.select("conv_id", F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"))
     sizes = examples.groupBy("conv_id").agg(F.sum(F.length("text")).alias("formatted_chars"))
-    return turns.join(loss, "conv_id").join(sizes, "conv_id")
+    for part in (loss, sizes):
+        turns = turns.join(part.withColumnRenamed("conv_id", "same_id"), F.col("conv_id").eqNullSafe(F.col("same_id"))).drop("same_id")
+    return turns
