@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .arrow_text import SHINGLE_WORDS, running_sum, shingles, slices, split_words, word_hashes
-from .dropping import without_ids
 
 SIMILARITY = 0.75
 BITS = 64
@@ -124,47 +123,71 @@ class Items:
                 yield items[item], start, length, likeness
 
 
+def _found(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, int, int, float]]:
+    """(text's position, item, first word, words, similarity) of the items found in each text."""
+    bounds, codes, vocabulary = split_words(texts)
+    edges, hashes = shingles(bounds, word_hashes(vocabulary)[codes])
+    at = np.minimum(np.searchsorted(items.known, hashes), len(items.known) - 1)
+    known = items.known[at] == hashes
+    before = running_sum(known.astype(np.int64))
+    for i in np.flatnonzero(before[edges[1:]] > before[edges[:-1]]).tolist():
+        a, b = edges[i], edges[i + 1]
+        for item, start, length, likeness in items.leaks(hashes[a:b], np.flatnonzero(known[a:b])):
+            yield i, item, start, min(length + SHINGLE_WORDS - 1, int(bounds[i + 1] - bounds[i])), likeness
+
+
 def _pass(docs: DataFrame, items: Items) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("start_word", pa.int64()), ("n_words", pa.int64()), ("similarity", pa.float64())])
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            bounds, codes, vocabulary = split_words(batch["text"])
-            edges, hashes = shingles(bounds, word_hashes(vocabulary)[codes])
-            at = np.minimum(np.searchsorted(items.known, hashes), len(items.known) - 1)
-            known = items.known[at] == hashes
-            before = running_sum(known.astype(np.int64))
-            ids, rows = batch["doc_id"].to_pylist(), []
-            for i in np.flatnonzero(before[edges[1:]] > before[edges[:-1]]):
-                a, b = edges[i], edges[i + 1]
-                for item, start, length, likeness in items.leaks(hashes[a:b], np.flatnonzero(known[a:b])):
-                    words = min(length + SHINGLE_WORDS - 1, int(bounds[i + 1] - bounds[i]))
-                    rows.append({"doc_id": ids[i], "item_id": item, "start_word": start, "n_words": words, "similarity": likeness})
+            ids = batch["doc_id"].to_pylist()
+            rows = [dict(zip(schema.names, (ids[i], *leak))) for i, *leak in _found(batch["text"], items)]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(find, LEAKS)
 
 
+def _passes(benchmark: DataFrame, items_a_pass: int) -> Iterator[Items]:
+    """The benchmark's items, as many at once as one pass over the documents looks for."""
+    benchmark = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("bigint").alias("item_id"), "text")
+    passes = -(-benchmark.count() // items_a_pass)
+    for k in range(passes):
+        some = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
+        items = Items.of([r["item_id"] for r in some], [r["text"] for r in some])
+        if len(items.known):
+            yield items
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, items_a_pass: int = ITEMS_A_PASS) -> DataFrame:
     """Rows (doc_id, item_id, start_word, n_words, similarity): items found in documents, at their best window.
 
     Shingles have five words; an item or document with fewer words has one shingle of all its words.
     Null and empty texts on either side match nothing; an item that is listed twice is found twice.
     """
-    benchmark = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("bigint").alias("item_id"), "text")
-    passes = -(-benchmark.count() // items_a_pass)
     found = docs.sparkSession.createDataFrame([], LEAKS)
-    for k in range(passes):
-        some = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        items = Items.of([r["item_id"] for r in some], [r["text"] for r in some])
-        if len(items.known):
-            found = found.unionByName(_pass(docs, items))
+    for items in _passes(benchmark, items_a_pass):
+        found = found.unionByName(_pass(docs, items))
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, items: Items) -> DataFrame:
+    def clean(texts: pa.Array) -> pa.Array:
+        kept, start = np.ones(len(texts), bool), 0
+        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            for i, *_ in _found(part["text"], items):
+                kept[start + i] = False
+            start += part.num_rows
+        return pa.array(kept)
+
+    return docs.where(F.arrow_udf(clean, "boolean")("text"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, items_a_pass: int = ITEMS_A_PASS) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns."""
-    return without_ids(docs, benchmark_leaks(docs, benchmark))
+    for items in _passes(benchmark, items_a_pass):
+        docs = _without(docs, items)
+    return docs
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Drop documents by their ids while the texts stay where they are."""
+"""Drop rows, whatever their ids are, while the texts stay where they are."""
 
 from __future__ import annotations
 
@@ -6,23 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
-from ..session import checkpoint_root
+from ..session import checkpoint_root, new_output_dir
 
 
-def without_ids(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id isn't in ``gone``, with all their columns; rows without an id stay.
+def numbered(docs: DataFrame) -> DataFrame:
+    """Rows (row, doc): the rows of ``docs``, each with a number of its own.
 
-    Mostly few documents go, so their ids are sent to the texts.  Ids beyond the broadcast bound are
-    joined by a shuffle.
+    Ids may be null or repeat, so they can't tell rows apart.  The numbers are stored with the rows, as
+    a second computation could give others.
     """
-    checkpoint_root(docs.sparkSession)
-    return docs.join(bounded_broadcast(gone.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti")
+    out = new_output_dir(docs.sparkSession, "rows")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(out)
+    return docs.sparkSession.read.parquet(out)
 
 
-def only_kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id has a row with ``kept`` in ``judged`` (doc_id, kept), which covers all of them.
+def texts_by_row(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the row's number as doc_id."""
+    return rows.select(F.col("row").alias("doc_id"), "doc.text")
 
-    Rows without an id are dropped.
+
+def one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of numbered rows, but only one of each group; ``groups`` (row, same) covers all rows.
+
+    The smallest doc_id stays, and a row without an id only if no other has one.  Mostly few rows go, so
+    their numbers are sent to the texts.  Numbers beyond the broadcast bound are joined by a shuffle.
     """
-    gone = judged.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
-    return without_ids(docs.where("doc_id IS NOT NULL"), gone)
+    checkpoint_root(rows.sparkSession)
+    groups = groups.checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
+    stay = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("same").agg(first).select("first.row")
+    gone = groups.select("row").join(stay, "row", "left_anti").checkpoint()
+    return rows.join(bounded_broadcast(gone), "row", "left_anti").select("doc.*")

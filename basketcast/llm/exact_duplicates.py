@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 from ..sources.tables import table_path
 from .arrow_text import slices
-from .dropping import only_kept
+from .dropping import numbered, one_of_each, texts_by_row
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SPLITTER_CHARS = 32
@@ -96,8 +96,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; rows without an id are dropped."""
-    return only_kept(docs, exact_duplicates(docs))
+    """One row of each group of equal texts, with all its columns."""
+    rows = numbered(docs)
+    return one_of_each(rows, exact_duplicates(texts_by_row(rows)).select(F.col("doc_id").alias("row"), F.col("keep_id").alias("same")))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

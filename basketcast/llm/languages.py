@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .arrow_text import slices
-from .dropping import only_kept
 
 PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 2_000
@@ -131,9 +130,13 @@ def held_out() -> Column:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with all their columns; rows without an id are dropped."""
-    found = identify_languages(docs, learn_profiles(docs.where(~held_out())))
-    return only_kept(docs, found.select("doc_id", (F.col("lang_pred") != UNDETERMINED).alias("kept")))
+    """The documents whose language can be told, with all their columns."""
+    profiles = learn_profiles(docs.where(~held_out()))
+
+    def told(texts: pa.Array) -> pa.Array:
+        return pa.array([profiles.predict(text.as_py())[0] != UNDETERMINED for text in texts], pa.bool_())
+
+    return docs.where(F.arrow_udf(told, "boolean")("text"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from ..session import checkpoint_root
 from ..sources.tables import table_path
 from .arrow_text import shingles, slices, split_words, word_hashes
 from .components import connected_components
-from .dropping import only_kept
+from .dropping import numbered, one_of_each, texts_by_row
 
 PERCENT = 75
 SKETCH = 32
@@ -192,8 +192,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns; rows without an id are dropped."""
-    return only_kept(docs, near_duplicates(docs))
+    """One row of each group of near duplicates, with all its columns."""
+    rows = numbered(docs)
+    return one_of_each(rows, near_duplicates(texts_by_row(rows)).select(F.col("doc_id").alias("row"), F.col("component_id").alias("same")))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
