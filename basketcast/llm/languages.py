@@ -130,11 +130,15 @@ def held_out() -> Column:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with all their columns."""
+    """The documents whose language can be told, with all their columns.
+
+    It can't be told without letters, nor if no profile is nearer than the largest distance, as for a script of which
+    no document was labelled.
+    """
     profiles = learn_profiles(docs.where(~held_out()))
 
     def told(texts: pa.Array) -> pa.Array:
-        return pa.array([profiles.predict(text.as_py())[0] != UNDETERMINED for text in texts], pa.bool_())
+        return pa.array([profiles.predict(text.as_py())[1] > 0 for text in texts], pa.bool_())
 
     return docs.where(F.arrow_udf(told, "boolean")("text"))
 

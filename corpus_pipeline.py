@@ -19,7 +19,7 @@ from basketcast.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter."""
+    """Drop documents whose language can't be told: no letters, or nothing in common with a known language."""
     return languages.drop_undetermined(docs)
 
 
