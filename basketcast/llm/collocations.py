@@ -34,8 +34,13 @@ PHRASE_SLICE_BYTES = 8 << 20
 
 WORDS = ["w1", "w2", "w3"]
 KEY = ["lang", *WORDS]
-RECORDS = "lang string, w1 string, w2 string, w3 string, n bigint"
-_RECORDS = pa.schema([*((name, pa.string()) for name in KEY), ("n", pa.int64())])
+COUNTS = "lang string, w1 string, w2 string, w3 string, n bigint"
+_COUNTS = pa.schema([*((name, pa.string()) for name in KEY), ("n", pa.int64())])
+
+# On the way to its range, a record is one text: no word holds a line feed.
+RECORDS = "record string, n bigint"
+_RECORDS = pa.schema([("record", pa.string()), ("n", pa.int64())])
+_BREAK = "\n"
 
 # What each byte is: part of a word, white space between words, or the end of a piece.
 _IN_WORD, _SPACE, _END = 0, 1, 2
@@ -82,9 +87,8 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = np.concatenate([[True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])])
             at = np.flatnonzero(new)
             count = np.diff(np.append(at, len(order)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(lang, len(at)).cast(pa.string()), *(vocabulary.take(pa.array(k[at])) for k in keys), pa.array(count)], schema=_RECORDS
-            )
+            words = (vocabulary.take(pa.array(k[at])) for k in keys)
+            yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, *words, _BREAK), pa.array(count)], schema=_RECORDS)
 
 
 def _phrase_counts(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -99,12 +103,13 @@ def _phrase_counts(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa
     def rows(closed: list[tuple[tuple, int]]) -> pa.RecordBatch:
         # A record that ends early is no phrase of the words that it lacks.
         padded = [(*key, *[""] * (len(KEY) - len(key)), n) for key, n in closed if len(key) == 1 or key[-1]]
-        return pa.RecordBatch.from_pylist([dict(zip(_RECORDS.names, row)) for row in padded], schema=_RECORDS)
+        return pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, row)) for row in padded], schema=_COUNTS)
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns, n = [batch[name] for name in KEY], batch["n"].to_numpy()
+        parts, n = pc.split_pattern(batch["record"], _BREAK).flatten(), batch["n"].to_numpy()
+        columns = [parts.take(pa.array(np.arange(i, len(parts), len(KEY)))) for i in range(len(KEY))]
         changed = np.zeros(batch.num_rows - 1, bool)
         closed = []
         for level, column in enumerate(columns):
@@ -133,12 +138,14 @@ def _phrase_counts(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """Rows (lang, w1, w2, w3, n): how often each phrase of one to three words occurs, if ``least`` times or more.
 
-    Unused words are empty.  The row without any word counts all words of its language.
+    Unused words are empty.  The row without any word counts all words of its language.  A line feed in a language's
+    name becomes a space.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    in_order = texts.mapInArrow(_records, RECORDS).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    found = in_order.mapInArrow(partial(_phrase_counts, least=least), RECORDS)
+    lang = F.translate(F.coalesce("lang", F.lit("und")), _BREAK, " ")
+    texts = docs.select(lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    in_order = texts.mapInArrow(_records, RECORDS).repartitionByRange("record").sortWithinPartitions("record")
+    found = in_order.mapInArrow(partial(_phrase_counts, least=least), COUNTS)
     return found.groupBy(*KEY).agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("w1") == "")).checkpoint()
 
 

@@ -66,9 +66,7 @@ def test_collocations_of_odd_texts(spark):
 
 def test_frequent_words_may_reach_over_many_ranges():
     # One word begins all records; every batch is a range of its own.
-    records = [("en", "the", chr(97 + i), "", 3) for i in range(9)]
-    columns = [pa.array(c) for c in zip(*records)]
-    batch = pa.RecordBatch.from_arrays(columns, schema=collocations._RECORDS)
+    batch = pa.RecordBatch.from_pydict({"record": [f"en\nthe\n{chr(97 + i)}\n" for i in range(9)], "n": [3] * 9})
     total = Counter()
     for at in range(0, 9, 2):
         for part in collocations._phrase_counts([batch.slice(at, 2)], least=10):
