@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from ..functions.features import COUNT_COLUMNS, feature_columns
 from ..operators import examples as ex
-from ..session import new_output_dir
 from ..sources import csv_tables
+from ..sources.versions import stored_table
 from . import common
 from .common import DAILY_COUNTS_CTE, VALID_EVENTS_CTE
 
 
 def sink_stage_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily table written as a headed CSV stage and read back typed, by column name."""
-    out = new_output_dir(spark, "daily_csv")
-    csv_tables.write_stage_csv(common.daily(spark, folder), out)
+    """The daily table written over the headed CSV stage ``daily_csv`` and read back typed, by column name."""
+    daily = common.daily(spark, folder)
+    out = stored_table(spark, "daily_csv").replace(lambda path: csv_tables.write_stage_csv(daily, path))
     return csv_tables.read_stage_csv(spark, out, csv_tables.DAILY_STAGE_SCHEMA)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import events as ev
 from ..session import new_output_dir
 from ..sources import sinks
+from ..sources.versions import stored_table
 from . import common
 from .common import DAILY_COUNTS_CTE, EVENT_HOUR_SQL, VALID_EVENTS_CTE
 
@@ -94,10 +95,9 @@ FROM item_subset WHERE item_id IS NOT NULL GROUP BY item_id
 
 
 def restrict_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Log rows on catalog items, as stored; written as this run's catalog-event table."""
+    """Log rows on catalog items, as stored; they replace those in the table ``catalog_rows``."""
     rows = ev.raw_catalog_rows(common.behavior(spark, folder), common.items(spark, folder))
-    out = new_output_dir(spark, "catalog_rows")
-    return sinks.write_and_read_parquet(spark, rows, out)
+    return stored_table(spark, "catalog_rows").replace_rows(rows)
 
 
 RESTRICT_TO_CATALOG_SQL = """
@@ -147,11 +147,8 @@ GROUP BY user_id, item_id, event_hour
 
 
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily counts per (day, user, item), stored partitioned by day."""
-    out = new_output_dir(spark, "daily_counts")
-    daily = common.daily(spark, folder)
-    sinks.replace_partitions(daily, out, "time_day")
-    return spark.read.schema(daily.schema).parquet(out).select("time_day", "user_id", "item_id", *ev.COUNT_COLUMNS)
+    """Daily counts per (day, user, item); they replace those in the table ``daily_counts``, partitioned by day."""
+    return stored_table(spark, "daily_counts").replace_rows(common.daily(spark, folder), partition_by="time_day")
 
 
 DAILY_COUNTS_SQL = f"""

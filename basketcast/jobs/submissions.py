@@ -109,3 +109,35 @@ w AS (
 )
 SELECT user_id, item_id FROM w WHERE c4 < 5 AND c1 + 2 * c2 + 3 * c3 - c4 >= 3 ORDER BY user_id, item_id
 """
+
+
+def blend_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs listed for 2014-12-19 with their votes; those with enough votes are written as one submission file."""
+    submitted = tables.submitted_pairs(spark, folder)
+    actual = sub.actual_buyers(common.catalog_events(spark, folder).where(F.col("behavior_type") == 4))
+    least = F.lit(sub.best_vote_minimum(submitted, actual, LAST_SCORABLE_DAY)).cast("bigint")
+    listed = sub.votes(submitted.where(F.col("target_day") == F.lit(EXPORT_DAY)))
+    blended = listed.select("user_id", "item_id", "votes", least.alias("min_votes"), (F.col("votes") >= least).alias("selected"))
+    sinks.write_submission_csv(blended.where("selected"), new_output_dir(spark, "blended_submission"))
+    return blended
+
+
+BLEND_SUBMISSIONS_SQL = f"""
+WITH {VALID_EVENTS_CTE},
+act AS (SELECT DISTINCT time_day AS target_day, user_id, item_id FROM cat WHERE behavior_type = 4),
+v AS (SELECT target_day, user_id, item_id, count(DISTINCT run_id) AS votes FROM submitted_pairs WHERE item_id IS NOT NULL GROUP BY ALL),
+days AS (SELECT DISTINCT target_day FROM submitted_pairs WHERE target_day <= DATE '2014-12-18'),
+m AS (SELECT unnest(range(1, (SELECT count(DISTINCT run_id) FROM submitted_pairs) + 1)) AS least),
+f AS (
+  SELECT least, target_day,
+    (SELECT count(*) FROM v WHERE v.target_day = days.target_day AND votes >= least) AS predicted,
+    (SELECT count(*) FROM v JOIN act USING (target_day, user_id, item_id) WHERE v.target_day = days.target_day AND votes >= least) AS hits,
+    (SELECT count(*) FROM act WHERE act.target_day = days.target_day) AS actual
+  FROM m, days
+),
+best AS (
+  SELECT least FROM f GROUP BY least
+  ORDER BY round(avg(CASE WHEN predicted + actual > 0 THEN 2 * hits / (predicted + actual) ELSE 0 END), 9) DESC, least LIMIT 1
+)
+SELECT user_id, item_id, votes, least AS min_votes, votes >= least AS selected FROM v, best WHERE target_day = DATE '2014-12-19'
+"""

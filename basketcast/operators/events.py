@@ -248,3 +248,18 @@ def late_rows_report(behavior: DataFrame, allowed_hours: int = 2) -> DataFrame:
         F.sum(F.when(F.col("logged_at") > deadline, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("late_rows"),
         (F.max(delay_us).cast("double") / F.lit(3.6e9)).alias("max_delay_hours"),
     )
+
+
+def changed_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows (day, pair) whose daily counts differ between two versions, with both versions' counts.
+
+    ``change`` is ``added`` where the old version lacks the row and ``changed`` otherwise; a missing row counts zero.
+    """
+    keys = ["time_day", *PAIR]
+    before = old.select(*keys, *[F.col(c).alias(f"old_{c[-1]}") for c in COUNT_COLUMNS], F.lit(True).alias("known"))
+    after = new.select(*keys, *[F.col(c).alias(f"new_{c[-1]}") for c in COUNT_COLUMNS])
+    sides = [[f"{side}_{k}" for k in BEHAVIORS] for side in ("old", "new")]
+    both = before.join(after, keys, "full").fillna(0, [c for side in sides for c in side])
+    differs = F.struct(*sides[0]).cast("struct<a:bigint,b:bigint,c:bigint,d:bigint>") != F.struct(*sides[1]).cast("struct<a:bigint,b:bigint,c:bigint,d:bigint>")
+    change = F.when(F.col("known"), "changed").otherwise("added")
+    return both.where(differs).select(*keys, change.alias("change"), *sides[0], *sides[1])

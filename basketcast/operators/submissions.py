@@ -78,3 +78,29 @@ def submission_pairs(submitted: DataFrame, run_id: str, target_day) -> DataFrame
         .select(*PAIR)
         .distinct()
     )
+
+
+def votes(submitted: DataFrame) -> DataFrame:
+    """Per target day and pair, the number of runs that list it."""
+    named = submitted.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    return named.groupBy("target_day", *PAIR).agg(F.countDistinct("run_id").alias("votes"))
+
+
+def best_vote_minimum(submitted: DataFrame, actual: DataFrame, last_scorable_day) -> int:
+    """The least number of votes whose pairs have the best mean F1 over the days that can be scored.
+
+    All minimums are scored from one table of pairs and hits per day and vote count.  Means are compared at nine
+    decimals and ties go to the smaller minimum.
+    """
+    past = submitted.where(F.col("target_day") <= F.lit(last_scorable_day))
+    runs = submitted.agg(F.countDistinct("run_id")).first()[0]
+    hit = F.sum(F.coalesce("hit", F.lit(0)))
+    counts = votes(past).join(actual.withColumn("hit", F.lit(1)), ["target_day", *PAIR], "left").groupBy("target_day", "votes").agg(F.count("*").alias("n"), hit.alias("hits"))
+    minimums = past.select("target_day").distinct().select("target_day", F.explode(F.sequence(F.lit(1), F.lit(max(runs, 1)))).alias("least"))
+    # From here on there is a row per day and vote count.
+    enough = minimums.join(counts.withColumnRenamed("target_day", "day"), (F.col("day") == F.col("target_day")) & (F.col("votes") >= F.col("least")), "left")
+    sums = enough.groupBy("target_day", "least").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("predicted"), F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"))
+    scored = sums.join(actual.groupBy("target_day").agg(F.count("*").alias("actual")), "target_day", "left")
+    f1_of_day = safe_div(2 * F.col("hits"), F.col("predicted") + F.coalesce("actual", F.lit(0)))
+    best = scored.groupBy("least").agg(F.round(F.avg(f1_of_day), 9).alias("f1")).orderBy(F.desc("f1"), "least").first()
+    return best.least if best else 1

@@ -9,11 +9,11 @@ through a write - adds no rows.
 
 from __future__ import annotations
 
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.joins import bounded_broadcast
+from ..session import path_exists
 from ..sources import log_files as lf
 from ..sources.sinks import rebalanced
 
@@ -32,7 +32,7 @@ class LogFileStore:
         self.quarantine_path = f"{path}/quarantine"
 
     def _existing_keys(self, path: str, schema: str, files: DataFrame) -> DataFrame | None:
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         stored = self.spark.read.schema(schema).parquet(path).select(*KEY)
         # Only the keys of the files in this batch are compared.
@@ -60,12 +60,3 @@ class LogFileStore:
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path).select("file_name", "line_no", "line", "reason")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-

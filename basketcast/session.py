@@ -51,6 +51,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}basketcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def tables_root(spark: SparkSession) -> str:
+    """The folder of tables that keep their path from run to run."""
+    return f"{checkpoint_root(spark).rstrip('/')}/basketcast/tables"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system ``path`` names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "basketcast") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
     builder = (

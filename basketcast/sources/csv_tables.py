@@ -67,8 +67,7 @@ def read_text_csv(spark: SparkSession, path: str, numeric: list[str]) -> DataFra
 def write_stage_csv(df: DataFrame, path: str) -> None:
     """Write a stage table as headed CSV into a new folder (fails if ``path`` exists).
 
-    Each run writes its own stage folder; earlier stages are kept, never
-    deleted, and readers are pointed at the folder of the run they want.
+    Let ``VersionedTable.replace`` choose the folder to write over a stage that others read.
     """
     df.write.mode("errorifexists").option("header", True).csv(path)
 

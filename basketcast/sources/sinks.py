@@ -38,17 +38,6 @@ def write_and_read_parquet(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Rewrite only the partitions present in ``df``; other partitions stay as they are."""
-    (
-        rebalanced(df, [partition_by])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
-
-
 def write_pairs_csv(df: DataFrame, path: str) -> None:
     """Headerless CSV folder of (user_id, item_id); fails if ``path`` exists."""
     df.select("user_id", "item_id").write.mode("errorifexists").csv(path, header=False)
