@@ -19,6 +19,7 @@ from ..operators import events as ev
 from ..operators import examples as ex
 from ..operators import metrics as mt
 from ..operators import sampling as sm
+from ..operators.cutoff import best_cutoff
 from ..plans import forecast as fc
 from ..plans.model import OneClassError, TreeSettings, fit, score
 from ..session import new_output_dir
@@ -144,6 +145,38 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, BACKTEST_SCHEMA)
 
 
+TUNING_DAY, NEXT_DAY = dt.date(2014, 12, 18), dt.date(2014, 12, 19)
+
+
+def tune_buyer_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of the last logged day and the next one, predicted to buy from the cutoff with the best F1 on the former.
+
+    The model learns from label days before the last one only.  The cutoff's precision, recall and F1 are stored beside
+    the scores, and the next day's predicted pairs as a submission file.
+    """
+    daily = fc.cut_lineage(common.daily(spark, folder))
+    history = ex.training_features(daily, ex.day_range(FIRST_LABEL_DAY, TUNING_DAY - dt.timedelta(days=1)), 3)
+    pairs = ex.training_features(daily, [TUNING_DAY, NEXT_DAY], 3, ex.SCORING_PURCHASE_CAP)
+    try:
+        scored = score(fit(fc.cut_lineage(sm.downsample_negatives_per_day(history, 10, 42)), list(FEATURE_COLUMNS), fc.SHORT_WINDOW.trees), pairs)
+    except OneClassError:
+        # Nobody or everybody bought: there is nothing to rank pairs by.
+        scored = pairs.withColumn("probability", F.lit(0.0))
+    out = new_output_dir(spark, "tune_buyer_cutoff")
+    columns = [F.col("label_day").alias("target_day"), *ev.PAIR, "label", "probability"]
+    scored = sinks.write_and_read_parquet(spark, scored.select(*columns), f"{out}/scores")
+    bought = daily.where((F.col("time_day") == F.lit(TUNING_DAY)) & (F.col("type_4") > 0)).count()
+    best = best_cutoff(scored.where(F.col("target_day") == F.lit(TUNING_DAY)), bought)
+    if best:
+        sinks.write_parquet(spark.createDataFrame([best]), f"{out}/cutoff_metrics")
+    cutoff = F.lit(best.cutoff if best else 0.5)
+    predicted = scored.select(
+        "target_day", *ev.PAIR, "probability", cutoff.alias("cutoff"), (F.col("probability") >= cutoff).cast("double").alias("prediction")
+    )
+    sinks.write_submission_csv(predicted.where((F.col("target_day") == F.lit(NEXT_DAY)) & (F.col("prediction") > 0)), f"{out}/submission")
+    return predicted
+
+
 DAY_ROW_ORDER = ["label_day", "time_day", "user_id", "item_id"]
 
 
