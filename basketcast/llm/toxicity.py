@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..sources.tables import table_path
 from .arrow_text import ragged_take, running_sum, slices, split_words
 
@@ -96,10 +97,11 @@ class ToxicityModel:
 def train(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray | None = None, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax on labelled texts, by stochastic gradient descent with adaptive rates.
 
-    ``weights`` says how many documents each text stands for; base rate, slope and bias follow from it.
+    ``weights`` says how many documents each text stands for; base rate, slope and bias follow from it.  Before
+    any label is seen, a document is taken to be clean twice as often as toxic.
     """
     weights = np.ones(len(toxic)) if weights is None else weights
-    base = float((weights[toxic].sum() + 1) / (weights.sum() + 2))
+    base = float((weights[toxic].sum() + 1) / (weights.sum() + 3))
     bounds, codes, vocabulary = split_words(texts)
     if not len(codes) or toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(BUCKETS), 0.0, float(np.log(base / (1 - base))), base)
@@ -163,17 +165,21 @@ def _calibrated(
     return ToxicityModel(model.odds, float(weights[0] / scale), float(weights[1]), model.empty)
 
 
-def learn_toxicity(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, chars: int = SAMPLE_CHARS) -> ToxicityModel:
-    """Train on documents (doc_id, text, toxic).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, chars: int = SAMPLE_CHARS) -> ToxicityModel:
+    """Train on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
-    About ``per_label`` texts of each label, none longer than ``chars``, come to the driver, chosen by a
-    hash of their id.  Each stands for all documents of its label that were not chosen, so that the base
-    rate is that of all rows.  Rows with a null text or label teach nothing.
+    About ``per_label`` documents of each label are chosen by a hash of their id, and only their ids are sent to the
+    texts.  Those up to ``chars`` long come to the driver; each stands for all documents of its label that didn't, so
+    that the base rate is that of all labels.  Null texts and labels teach nothing; without labels no document is
+    predicted toxic.
     """
-    labelled = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull() & (F.length("text") <= chars))
-    counts = {bool(r["toxic"]): r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, max(1, counts.get(True, 0) // per_label)).otherwise(max(1, counts.get(False, 0) // per_label))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), share) == 0).select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
+    labels = labels.where("toxic IS NOT NULL").select("doc_id", (F.col("toxic") != 0).alias("toxic"))
+    counts = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic"), max(1, counts.get(True, 0) // per_label)).otherwise(max(1, counts.get(False, 0) // per_label))
+    # Under two times ``per_label`` ids of each label, on average.
+    chosen = bounded_broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), share) == 0))
+    texts = docs.where(F.col("text").isNotNull() & (F.length("text") <= chars)).select("doc_id", "text")
+    sample = texts.join(chosen, "doc_id").toArrow().sort_by("doc_id")
     toxic = sample["toxic"].to_numpy().astype(bool)
     stands_for = [counts.get(label, 0) / max(1, (toxic == label).sum()) for label in (False, True)]
     return train(sample["text"].combine_chunks(), toxic, np.where(toxic, stands_for[1], stands_for[0]))
@@ -202,5 +208,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model trained on four fifths of the labelled ones."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     labels = spark.read.parquet(table_path(folder, "labels")).where(~held_out()).select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs, labels)
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
