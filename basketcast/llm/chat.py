@@ -16,12 +16,12 @@ TARGET_ROLE = "assistant"
 
 
 def escaped(text: Column) -> Column:
-    """Put a backslash before backslashes and into the template's control strings."""
-    return F.regexp_replace(text, r"(\\|#(?=##)|(?<=<)/(?=turn>))", r"\\$1")
+    """Put a backslash before backslashes and into the template's control strings, so that none is left whole."""
+    return F.regexp_replace(text, r"(\\|(?<=###)\x20|(?<=<)/(?=turn>))", r"\\$1")
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\([\\#/:])", "$1")
+    return F.regexp_replace(text, r"\\([\\/: ])", "$1")
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
