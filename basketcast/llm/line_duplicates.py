@@ -22,8 +22,9 @@ from ..session import checkpoint_root, new_output_dir
 from ..sources.tables import table_path
 from .arrow_text import slices
 
-# Shorter lines repeat by chance and are never dropped.
-MIN_CHARS = 30
+# A line may differ in one of so many characters.  In a shorter one an edit is a difference, as between the items of
+# a numbered list, so shorter lines must be equal.
+CHARS_AN_EDIT = 30
 EDITS = 1
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -31,7 +32,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 def half_keys(line: str) -> list[int]:
     """Keys of which two lines one edit apart share one: a length, and what starts or ends the shorter line."""
-    keys = []
+    keys: list[int] = []
+    if len(line) < CHARS_AN_EDIT:
+        return keys
     for length in (len(line) - 1, len(line)):
         half = length // 2
         keys += [xxhash.xxh3_64_intdigest(f"{side}{length} {part}") for side, part in (("<", line[:half]), (">", line[-half:]))]
@@ -48,21 +51,22 @@ def deletions(line: str) -> np.ndarray:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, line_no, line_id, halves) of the lines that are long enough."""
+    """Rows (doc_id, line_no, line_id, halves) of all lines that aren't blank."""
     schema = pa.schema([("doc_id", pa.int64()), ("line_no", pa.int32()), ("line_id", pa.binary()), ("halves", pa.list_(pa.int64()))])
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, numbers, digests, halves = [], [], [], []
+            ids, numbers, digests, halves, ends = [], [], [], [], [0]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 for number, line in enumerate(text.split("\n") if text else ()):
-                    if len(line) >= MIN_CHARS:
+                    if line and not line.isspace():
                         ids.append(doc_id)
                         numbers.append(number)
                         digests.append(xxhash.xxh3_128_digest(line))
                         halves += half_keys(line)
+                        ends.append(len(halves))
             keys = pa.array(np.array(halves, np.uint64).view(np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * 4, pa.int32()), keys)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), keys)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(digests, pa.binary()), lists], schema=schema)
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(rows, "doc_id bigint, line_no int, line_id binary, halves array<bigint>")
@@ -121,7 +125,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id, text without the lines that repeat an earlier one, n_lines before and n_dropped.
 
-    Lines under ``MIN_CHARS`` characters always stay.  A null text stays null and has no lines; rows
+    Blank lines always stay, and lines under ``CHARS_AN_EDIT`` characters go only if an earlier one equals them.  A null text stays null and has no lines; rows
     without an id stay as they are; rows that repeat an id lose the same lines.
     """
     found = docs.select("doc_id", "text").join(repeated_lines(docs), "doc_id", "left")
