@@ -39,6 +39,7 @@ MIN_ASSIGNED = 6
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 LETTER, DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 
+TEACHING_CHARS = 200
 SAMPLE_CREDENTIALS = 400
 MIN_EXAMPLES = 20
 
@@ -75,12 +76,14 @@ def learn_formats(docs: DataFrame, credentials: int = SAMPLE_CREDENTIALS) -> lis
     """Infer one automaton, and its least accepted score, per kind of which the rules find enough values.
 
     All documents are read, so a kind that is rare among them is learned too; at most ``credentials``
-    different values of each kind, chosen by a hash, come to the driver.
+    different values of each kind, chosen by a hash, come to the driver.  Values of over ``TEACHING_CHARS``
+    characters, mostly encoded files, are no examples of a format.
     """
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = {(kind, value[:200]) for t in batch["text"].to_pylist() if t for _, _, kind, value in rule_matches(t)}
+            matches = (m for t in batch["text"].to_pylist() if t for m in rule_matches(t))
+            found = {(kind, value) for _, _, kind, value in matches if len(value) <= TEACHING_CHARS}
             yield pa.RecordBatch.from_pylist([{"kind": k, "value": v} for k, v in sorted(found)], schema=labelled)
 
     labelled = pa.schema([("kind", pa.string()), ("value", pa.string())])
