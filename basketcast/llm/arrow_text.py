@@ -6,6 +6,7 @@ carriage return; only the letters A-Z are lower-cased.  A null text has no words
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,14 +15,27 @@ import pyarrow.compute as pc
 import xxhash
 
 # Word positions and hashes of a slice take some 30 times its size for a moment.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 SHINGLE_WORDS = 5
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, which a Python worker otherwise keeps for as long as it lives."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches until each piece holds at most ``max_bytes`` or a single row."""
+    """Cut batches until each piece holds at most ``max_bytes`` or a single row.
+
+    What a piece needed is released once the next one is asked for.
+    """
     for batch in batches:
         todo = [batch]
         while todo:
@@ -31,6 +45,7 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
                 todo += [part.slice(half), part.slice(0, half)]
             elif part.num_rows:
                 yield part
+                release_memory()
 
 
 def split_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:

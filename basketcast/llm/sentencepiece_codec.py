@@ -8,7 +8,8 @@ piece of its best segmentation, from which the pieces are read backwards.
 
 The model ranks merges, so the best segmentation is the one that merging in rank order gives.  Of such
 segmentations one property makes the forward pass exact: a sequence of pieces is the best one
-precisely if every two neighbours are the best segmentation of their own text.
+precisely if every two neighbours are the best segmentation of their own text.  They are if no merge ever joins
+them, and only the parts along their touching edges could: how a piece's edges grow is worked out once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,8 @@ from .arrow_text import ragged_take, running_sum, slices
 from .word_ids import WordIds, joined
 
 MARK = "▁"
-KNOWN_PAIRS = 500_000
-KNOWN_WORDS = 400_000
+KNOWN_PAIRS = 200_000
+KNOWN_WORDS = 200_000
 
 CODED = "doc_id bigint, n_tokens bigint, token_ids array<int>, decoded string"
 _CODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
@@ -68,13 +70,19 @@ class Codec:
                 lengths.setdefault(piece[-2:], set()).add(len(piece))
         self.lengths = {ending: sorted(n, reverse=True) for ending, n in lengths.items()}
         self.signs = pa.array(signs, pa.binary())
-        self.pairs: dict[tuple[str, str], bool] = {}
+        # Per piece: the parts at its last and at its first sign while it is put together, each with the rank at
+        # which it becomes part of the next one.
+        self.endings: dict[str, list[tuple[str, float]]] = {}
+        self.beginnings: dict[str, list[tuple[str, float]]] = {}
+        # For each piece that merging can reach, which pieces may stand before it; the start of a word may.
+        self.follows = {piece: {"": True} for piece in self.ids if self.merged(piece) == [piece]}
+        self.room = KNOWN_PAIRS
         self.known = WordIds(self._encode_new, KNOWN_WORDS)
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours in rank order, the leftmost of equal ones first."""
+    def merged(self, text: str, least: int = 1) -> list[str]:
+        """Merge neighbours in rank order, the leftmost of equal ones first, until ``least`` parts are left."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > least:
             best, at = None, -1
             for i in range(len(parts) - 1):
                 rank = self.rank.get(parts[i] + parts[i + 1])
@@ -90,40 +98,82 @@ class Codec:
         for length in self.lengths.get(word[end - 2 : end], ()) if end > 1 else ():
             if length <= end:
                 piece = word[end - length : end]
-                if piece in self.ids and self._follows(last[end - length - 1] if length < end else "", piece):
+                follows = self.follows.get(piece)
+                if follows is None:
+                    continue
+                before = last[end - length - 1] if length < end else ""
+                apart = follows.get(before)
+                if apart is None:
+                    apart = self._apart(before, piece)
+                    if self.room > 0:
+                        follows[before], self.room = apart, self.room - 1
+                if apart:
                     return piece
         return word[end - 1]
 
-    def _follows(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        known = self.pairs.get(key)
-        if known is None:
-            if len(self.pairs) >= KNOWN_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return known
+    def _grow(self, piece: str) -> None:
+        """Work out the edges of a piece from those of the two parts that merge last."""
+        if len(piece) < 2:
+            self.endings[piece] = self.beginnings[piece] = [(piece, -np.inf)]
+            return
+        first, second = self.merged(piece, 2)
+        for side, part in ((self.beginnings, first), (self.endings, second)):
+            if part not in side:
+                self._grow(part)
+            side[piece] = [*side[part][:-1], (part, self.rank[piece]), (piece, -np.inf)]
+
+    def _apart(self, before: str, piece: str) -> bool:
+        """Whether no merge ever joins ``piece`` and the piece ``before`` it."""
+        if before + piece in self.rank:
+            return False
+        if piece not in self.beginnings:
+            self._grow(piece)
+        if before not in self.endings:
+            self._grow(before)
+        left, right = iter(self.endings[before]), iter(self.beginnings[piece])
+        (a, a_ends), (b, b_ends) = next(left), next(right)
+        while True:
+            joint = self.rank.get(a + b)
+            # Of equal merges the leftmost comes first.
+            if joint is not None and joint > a_ends and joint >= b_ends:
+                return False
+            if a_ends == b_ends == -np.inf:
+                return True
+            if a_ends >= b_ends:
+                a, a_ends = next(left)
+            else:
+                b, b_ends = next(right)
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Ids of marked words, walking the trie of the sorted words."""
         coded, before, last = {}, "", []
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for old, new in zip(before, word):
+                if old != new:
+                    break
+                shared += 1
             del last[shared:]
             for end in range(shared + 1, len(word) + 1):
                 last.append(self._last_piece(word, end, last))
             ids, end = [], len(word)
             while end:
                 piece = last[end - 1]
-                ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in reversed(piece.encode("utf-8", "replace"))]
+                code = self.ids.get(piece)
+                if code is None:
+                    ids += [self.byte_ids[b] for b in reversed(piece.encode("utf-8", "replace"))]
+                else:
+                    ids.append(code)
                 end -= len(piece)
-            coded[word], before = ids[::-1], word
+            ids.reverse()
+            coded[word], before = ids, word
         return coded
 
     def _encode_new(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Return (bounds, ids) of the parts of a text between spaces."""
         words = [self.word.findall(MARK + p) for p in parts]
-        coded = self.encode_words({w for p in words for w in p})
-        return joined([[i for w in p for i in coded[w]] for p in words])
+        coded = self.encode_words(set(chain.from_iterable(words)))
+        return joined([coded[p[0]] if len(p) == 1 else [i for w in p for i in coded[w]] for p in words])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return (bounds, ids) of whole texts."""
@@ -133,7 +183,7 @@ class Codec:
         marked = pc.replace_substring(pc.replace_substring(marked, "  ", " " + MARK), MARK + " ", MARK * 2)
         lists = pc.split_pattern(marked, " ")
         flat = lists.flatten().dictionary_encode()
-        starts, lengths, ids = self.known.of(flat.dictionary.to_pylist())
+        starts, lengths, ids = self.known.of(flat.dictionary)
         codes = flat.indices.to_numpy(zero_copy_only=False)
         counts = np.diff(lists.offsets.to_numpy())
         lengths = lengths[codes] * np.repeat(pc.not_equal(texts, "").to_numpy(zero_copy_only=False), counts)

@@ -27,6 +27,8 @@ from .word_ids import WordIds
 END_ID = 2
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 64 << 10
+# Words that a worker doesn't remember are encoded once in each slice, so larger slices save work.
+ENCODED_BYTES = 6 << 20
 WORDS_A_CALL = 256
 ENDINGS = ".,;:!?"
 
@@ -79,7 +81,7 @@ def encode(texts: pa.Array, path: str, end_id: int = END_ID) -> tuple[np.ndarray
     encoded once and its ids are reused.
     """
     bounds, codes, vocabulary = split_words(texts, lower=False)
-    starts, lengths, ids = _words(path).of(vocabulary.to_pylist())
+    starts, lengths, ids = _words(path).of(vocabulary)
     ends = np.arange(len(texts)) + bounds[1:]
     codes = np.insert(codes, bounds[1:], len(vocabulary))
     lengths = np.append(lengths, 1)[codes]
@@ -96,7 +98,7 @@ def write_tokens(docs: DataFrame, path: str, out: str, end_id: int = END_ID) ->
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset = TaskContext.get().partitionId(), 0
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_BYTES):
             bounds, tokens = encode(batch["text"], path, end_id)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens))
             yield pa.RecordBatch.from_arrays(
