@@ -1,32 +1,52 @@
 """Probabilistic automata inferred from example strings by merging prefix-tree states.
 
 The examples form a prefix tree whose nodes count the strings that pass and end there.  Going from
-the root outwards, a node is merged into an accepted state when their ending and branching
-frequencies, and those of all states that follow them, are statistically compatible (Hoeffding's
-bound at level ``alpha``); otherwise it becomes a state of its own.
+the root outwards, a node is merged into an accepted state when the two are statistically compatible;
+otherwise it becomes a state of its own.  Compatible states have ending and branching frequencies that
+agree within Hoeffding's bound at level ``alpha``, as have all states that follow them, and about as many
+signs still to come.  The last condition keeps what few examples with many different signs can't show
+otherwise: that strings of a format have a certain length, and where in them a fixed part stands.
 """
 
 from __future__ import annotations
 
 import math
-from collections import deque
+import statistics
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 ALPHABET = 65  # letters, digits and the signs of the base-64 alphabets
 ALPHA = 0.05
-REJECTED_SHARE = 0.01
+# Deviations by which the mean number of signs to come may differ.
+LENGTH_DEVIATIONS = 3.0
+SCORE_DEVIATIONS = 3.0
+IMPOSSIBLE = float("-inf")
 
 
 @dataclass
 class State:
     passed: int = 0
     ended: int = 0
+    to_come: int = 0
+    to_come_squared: int = 0
     next: dict[str, "State"] = field(default_factory=dict)
     seen: dict[str, int] = field(default_factory=dict)
 
+    def length_spread(self) -> float:
+        """Sum of squared differences from the mean number of signs to come."""
+        return max(0.0, self.to_come_squared - self.to_come**2 / self.passed)
+
+
+def _same_length(a: State, b: State) -> bool:
+    gap = abs(a.to_come / a.passed - b.to_come / b.passed)
+    variance = (a.length_spread() + b.length_spread()) / (a.passed + b.passed)
+    return gap <= LENGTH_DEVIATIONS * math.sqrt(variance * (1 / a.passed + 1 / b.passed)) + 1e-6
+
 
 def _compatible(a: State, b: State, alpha: float) -> bool:
     """Whether ``b`` (a tree node) may be the same state as ``a``, with everything below them."""
+    if not _same_length(a, b):
+        return False
     todo = [(a, b)]
     while todo:
         a, b = todo.pop()
@@ -41,46 +61,58 @@ def _compatible(a: State, b: State, alpha: float) -> bool:
     return True
 
 
-def _fold(a: State, b: State) -> None:
-    """Add the tree below ``b`` to ``a``."""
-    todo = [(a, b)]
+def _fold(a: State, b: State) -> list[tuple[State, str]]:
+    """Add the tree below ``b`` to ``a``; returns where parts of it now hang as they were."""
+    todo, hung = [(a, b)], []
     while todo:
         a, b = todo.pop()
         a.passed += b.passed
         a.ended += b.ended
+        a.to_come += b.to_come
+        a.to_come_squared += b.to_come_squared
         for sign, n in b.seen.items():
             a.seen[sign] = a.seen.get(sign, 0) + n
             if sign in a.next:
                 todo.append((a.next[sign], b.next[sign]))
             else:
                 a.next[sign] = b.next[sign]
+                hung.append((a, sign))
+    return hung
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """Transition tables: per state, the log-probability and the target of each sign."""
+    """Per state: the log-probability and the target of each sign, of a sign never read there, and of ending.
+
+    A sign that none of the examples has at a state leads where most strings go from there.
+    """
 
     steps: tuple[dict[str, tuple[float, int]], ...]
-    unseen: tuple[float, ...]
+    unseen: tuple[tuple[float, int] | None, ...]
+    endings: tuple[float, ...]
 
     def score(self, text: str) -> float:
-        """Mean log-likelihood per sign; a sign that a state has never read leaves the state as it is."""
+        """Mean log-likelihood per sign and ending; ``IMPOSSIBLE`` if no example went on or ended where the text does."""
         at, total = 0, 0.0
         for sign in text:
-            p, to = self.steps[at].get(sign, (self.unseen[at], at))
-            total, at = total + p, to
-        return total / max(1, len(text))
+            step = self.steps[at].get(sign, self.unseen[at])
+            if step is None:
+                return IMPOSSIBLE
+            total, at = total + step[0], step[1]
+        return (total + self.endings[at]) / (len(text) + 1)
 
 
 def infer(examples: list[str], alpha: float = ALPHA) -> Automaton:
     root = State()
     for text in examples:
         node = root
-        node.passed += 1
-        for sign in text:
-            node.seen[sign] = node.seen.get(sign, 0) + 1
-            node = node.next.setdefault(sign, State())
+        for left, sign in zip(range(len(text), -1, -1), [*text, ""]):
             node.passed += 1
+            node.to_come += left
+            node.to_come_squared += left * left
+            if sign:
+                node.seen[sign] = node.seen.get(sign, 0) + 1
+                node = node.next.setdefault(sign, State())
         node.ended += 1
     accepted, border = [root], deque((root, s) for s in sorted(root.next))
     known = {id(root)}
@@ -92,21 +124,42 @@ def infer(examples: list[str], alpha: float = ALPHA) -> Automaton:
         for state in accepted:
             if _compatible(state, node, alpha):
                 source.next[sign] = state
-                _fold(state, node)
-                border.extend((s, x) for s in accepted for x in sorted(s.next) if id(s.next[x]) not in known)
+                border.extend((s, x) for s, x in _fold(state, node) if id(s) in known)
                 break
         else:
             accepted.append(node)
             known.add(id(node))
             border.extend((node, s) for s in sorted(node.next))
     number = {id(s): i for i, s in enumerate(accepted)}
-    return Automaton(
-        tuple({x: (math.log((n + 0.1) / (s.passed + 0.1 * ALPHABET)), number[id(s.next[x])]) for x, n in s.seen.items()} for s in accepted),
-        tuple(math.log(0.1 / (s.passed + 0.1 * ALPHABET)) for s in accepted),
-    )
-
 
-def threshold(automaton: Automaton, examples: list[str], rejected: float = REJECTED_SHARE) -> float:
-    """The score that all but the least likely share of the examples reach."""
-    scores = sorted(map(automaton.score, examples))
-    return scores[int(rejected * len(scores))]
+    # The more different signs follow a state, the more it leans on how common signs are in the format as a whole.
+    counts = Counter()
+    for state in accepted:
+        counts.update(state.seen)
+    total = counts.total() + 0.1 * ALPHABET
+
+    def chance(state: State, sign: str) -> float:
+        share = (counts[sign] + 0.1) / total
+        kinds = len(state.seen)
+        return math.log((state.seen.get(sign, 0) + kinds * share) / (state.passed + kinds))
+
+    def steps(state: State) -> tuple[dict[str, tuple[float, int]], tuple[float, int] | None]:
+        if not state.seen:
+            return {}, None
+        usual = state.next[max(sorted(state.seen), key=state.seen.__getitem__)]
+        return {x: (chance(state, x), number[id(state.next.get(x, usual))]) for x in counts}, (chance(state, ""), number[id(usual)])
+
+    known_steps, unseen = zip(*map(steps, accepted))
+    endings = tuple(math.log(s.ended / s.passed) if s.ended else IMPOSSIBLE for s in accepted)
+    return Automaton(known_steps, unseen, endings)
+
+
+def learn(examples: list[str]) -> tuple[Automaton, float]:
+    """An automaton of all examples, and the least score of strings that count as of its format.
+
+    Every fifth example is scored by an automaton of the others, as strings that it has learned score higher than new
+    ones; the least score lies ``SCORE_DEVIATIONS`` below the mean of those scores.
+    """
+    others = infer([x for i, x in enumerate(examples) if i % 5])
+    scores = [s for s in map(others.score, examples[::5]) if s > IMPOSSIBLE]
+    return infer(examples), statistics.fmean(scores) - SCORE_DEVIATIONS * statistics.pstdev(scores) if scores else 0.0

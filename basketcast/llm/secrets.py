@@ -2,9 +2,9 @@
 
 Three rules find the well-known shapes: values assigned to a telling name, access key ids and long
 hexadecimal strings.  What they find also labels credentials by kind, and from a bounded sample of
-each kind a probabilistic automaton is inferred (``formats``).  Every other
-long mixed run of letters and digits is then scored by how likely such a format produces it, so that
-keys without a telling name are found too.
+each kind a probabilistic automaton is inferred (``formats``).  All candidates are then scored by how
+likely such a format produces them: what the rules found, to tell real keys from placeholders, and every
+other long mixed run of letters and digits, so that keys without a telling name are found too.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .arrow_text import slices
-from .formats import Automaton, infer, threshold
+from .formats import IMPOSSIBLE, Automaton, learn
 
 # The rules, in the order in which spans that start together are listed.
 RULES = {
@@ -43,7 +43,7 @@ TEACHING_CHARS = 200
 SAMPLE_CREDENTIALS = 400
 MIN_EXAMPLES = 20
 
-RESULT = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
+RESULT = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, likelihoods array<double>"
 
 
 def rule_matches(text: str) -> Iterator[tuple[int, int, str, str]]:
@@ -57,19 +57,29 @@ def rule_matches(text: str) -> Iterator[tuple[int, int, str, str]]:
                 yield m.start(), m.end(), kind, value
 
 
-def format_matches(text: str, taken: list, automata: list[tuple[Automaton, float]]) -> Iterator[tuple[int, int, str]]:
+def likelihood(value: str, automata: list[tuple[Automaton, float]]) -> float | None:
+    """Of the learned format that suits ``value`` best; None if none can produce it."""
+    best = max((a.score(value) for a, _ in automata), default=IMPOSSIBLE)
+    return None if best == IMPOSSIBLE else best
+
+
+def format_matches(text: str, taken: list, automata: list[tuple[Automaton, float]]) -> Iterator[tuple[int, int, str, str]]:
     """Candidates that no span in ``taken`` touches and that some learned format makes likely."""
     if not DIGIT.search(text):
         return
     for m in CANDIDATE.finditer(text):
-        if not (LETTER.search(m[0]) and DIGIT.search(m[0])) or any(s < m.end() and m.start() < e for s, e, _ in taken):
+        if not (LETTER.search(m[0]) and DIGIT.search(m[0])) or any(s < m.end() and m.start() < e for s, e, *_ in taken):
             continue
         if any(a.score(m[0]) >= least for a, least in automata):
-            yield m.start(), m.end(), LEARNED
+            yield m.start(), m.end(), LEARNED, m[0]
+
+
+def _in_order(spans: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    return sorted(spans, key=lambda s: (s[0], ORDER[s[2]]))
 
 
-def _joined(spans: list[tuple[int, int, str]]) -> str:
-    return ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda s: (s[0], ORDER[s[2]])))
+def _joined(spans: list[tuple[int, int, str, str]]) -> str:
+    return ",".join(f"{kind}:{start}:{end}" for start, end, kind, _ in spans)
 
 
 def learn_formats(docs: DataFrame, credentials: int = SAMPLE_CREDENTIALS) -> list[tuple[Automaton, float]]:
@@ -93,28 +103,29 @@ def learn_formats(docs: DataFrame, credentials: int = SAMPLE_CREDENTIALS) -> lis
     for row in values.withColumn("nth", nth).where(F.col("nth") <= credentials).collect():
         by_kind[row["kind"]].append(row["value"])
     examples = [sorted(by_kind[kind]) for kind in RULES if len(by_kind[kind]) >= MIN_EXAMPLES]
-    return [(a, threshold(a, some)) for some in examples for a in [infer(some)]]
+    return [learn(some) for some in examples]
 
 
 def find_secrets(docs: DataFrame, automata: list[tuple[Automaton, float]]) -> DataFrame:
-    """One row per document with its counts per rule, a digest of the rules' spans, and all spans.
+    """One row per document with its counts per rule, a digest of the rules' spans, and all spans with their likelihoods.
 
-    Spans are ``kind:start:end`` in code points, end exclusive, by start.  A null text counts as
+    Spans are ``kind:start:end`` in code points, end exclusive, by start.  Likelihoods are mean logarithms per
+    character, null where no learned format can produce the credential.  A null text counts as
     empty: no spans, and the digest of the empty string.  Rows that repeat an id are scanned each.
     """
     schema = pa.schema(
-        [("doc_id", pa.int64()), *((f"n_{k}", pa.int64()) for k in RULES), ("base_sha256", pa.string()), ("spans", pa.string())]
+        [("doc_id", pa.int64()), *((f"n_{k}", pa.int64()) for k in RULES), ("base_sha256", pa.string()), ("spans", pa.string()), ("likelihoods", pa.list_(pa.float64()))]
     )
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             columns: list[list] = [[] for _ in schema.names[1:]]
             for text in batch["text"].to_pylist():
-                base = [m[:3] for m in rule_matches(text or "")]
-                count = Counter(kind for _, _, kind in base)
-                more = list(format_matches(text or "", base, automata)) if automata else []
-                shown = _joined(base)
-                row = [*(count[k] for k in RULES), hashlib.sha256(shown.encode()).hexdigest(), _joined(base + more)]
+                base = _in_order(list(rule_matches(text or "")))
+                count = Counter(kind for _, _, kind, _ in base)
+                spans = _in_order(base + list(format_matches(text or "", base, automata))) if automata else base
+                digest = hashlib.sha256(_joined(base).encode()).hexdigest()
+                row = [*(count[k] for k in RULES), digest, _joined(spans), [likelihood(value, automata) for *_, value in spans]]
                 for column, value in zip(columns, row):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(
