@@ -15,9 +15,9 @@ import sys
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from basketcast.jobs import evaluation, files, forecasts, ingest, logs, reports, submissions, training
+from basketcast.jobs import context, evaluation, files, forecasts, ingest, logs, reports, submissions, training
 
-JOB_MODULES = [logs, training, evaluation, reports, submissions, ingest, forecasts, files]
+JOB_MODULES = [logs, training, evaluation, reports, submissions, context, ingest, forecasts, files]
 
 
 def available_jobs() -> dict:

@@ -7,10 +7,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.features import FEATURE_COLUMNS
+from ..functions.features import FEATURE_COLUMNS, intent_score
 from ..operators import context as ctx
 from ..operators import events as ev
 from ..operators import examples as ex
+from ..operators.calibration import with_chance
 from ..operators.suggestions import suggest_items
 from . import common
 from .common import DAILY_COUNTS_CTE, VALID_EVENTS_CTE, examples_sql, features_sql
@@ -125,3 +126,32 @@ s AS (SELECT user_id, item_id, {features_sql()} FROM recent WHERE type_4 < 5),
 x AS (SELECT user_id, item_id, {", ".join(_indexed_sql(k) for k in range(1, 10))} FROM s)
 SELECT * FROM x WHERE {" AND ".join(f"x{k} IS NOT NULL" for k in range(1, 10))}
 """
+
+
+def purchase_chance_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent pairs with their intent score and how often pairs of such a score bought the next day."""
+    daily = common.daily(spark, folder)
+    examples = ex.labelled_examples(daily, ex.day_range(FIRST_LABEL_DAY, LAST_LABEL_DAY), 3)
+    score = intent_score().cast("bigint").alias("score")
+    pairs = ex.scoring_features(daily, NEXT_DAY, 3).select(*ev.PAIR, score)
+    return with_chance(pairs, examples.select(score, "label"))
+
+
+# The chance of a score is the largest, over all starts at or below it, of the smallest mean of a run from there to or past it.
+PURCHASE_CHANCE_BY_SCORE_SQL = f"""
+WITH {VALID_EVENTS_CTE}, {DAILY_COUNTS_CTE}, {examples_sql(FIRST_LABEL_DAY, LAST_LABEL_DAY)},
+points AS (SELECT type_1 + 2 * type_2 + 3 * type_3 - type_4 AS score, count(*) AS n, sum(label) AS bought FROM ex GROUP BY 1),
+sums AS (SELECT score, n, bought, sum(n) OVER w AS all_n, sum(bought) OVER w AS all_bought FROM points WINDOW w AS (ORDER BY score)),
+runs AS (
+  SELECT a.score AS first, z.score AS last, (z.all_bought - a.all_bought + a.bought) / (z.all_n - a.all_n + a.n) AS mean
+  FROM sums a JOIN sums z ON z.score >= a.score
+),
+least AS (SELECT score, first, min(mean) AS mean FROM points JOIN runs ON first <= score AND last >= score GROUP BY ALL),
+fit AS (SELECT score AS known, max(mean) AS chance FROM least GROUP BY ALL),
+recent AS (
+  SELECT user_id, item_id, CAST(sum(type_1) + 2 * sum(type_2) + 3 * sum(type_3) - sum(type_4) AS BIGINT) AS score FROM daily
+  WHERE time_day BETWEEN DATE '2014-12-16' AND DATE '2014-12-18' GROUP BY ALL HAVING sum(type_4) < 5
+)
+SELECT user_id, item_id, score, coalesce(arg_max(chance, known) FILTER (known <= score), min(chance)) AS chance
+FROM recent LEFT JOIN fit ON true GROUP BY ALL
+"""

@@ -141,3 +141,45 @@ best AS (
 )
 SELECT user_id, item_id, votes, least AS min_votes, votes >= least AS selected FROM v, best WHERE target_day = DATE '2014-12-19'
 """
+
+
+def compare_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every two runs differ in F1 on each logged day, and how much of that could be luck."""
+    actual = sub.actual_buyers(common.catalog_events(spark, folder).where(F.col("behavior_type") == 4))
+    return sub.compare_pairs_of_runs(tables.submitted_pairs(spark, folder), actual, LAST_SCORABLE_DAY)
+
+
+# Leaves each user out in turn by counting all remaining pairs anew.
+COMPARE_SUBMISSIONS_SQL = f"""
+WITH {VALID_EVENTS_CTE},
+act AS (SELECT DISTINCT time_day AS target_day, user_id, item_id FROM cat WHERE behavior_type = 4),
+rd AS (SELECT DISTINCT run_id, target_day FROM submitted_pairs WHERE target_day <= DATE '2014-12-18'),
+pred AS (SELECT DISTINCT run_id, target_day, user_id, item_id FROM submitted_pairs WHERE item_id IS NOT NULL),
+two AS (SELECT a.target_day, a.run_id AS run_a, b.run_id AS run_b FROM rd a JOIN rd b ON a.target_day = b.target_day AND a.run_id < b.run_id),
+rows AS (
+  SELECT two.*, user_id, item_id, 1 AS a, 0 AS b, 0 AS bought FROM two JOIN pred p ON p.target_day = two.target_day AND p.run_id = run_a
+  UNION ALL SELECT two.*, user_id, item_id, 0, 1, 0 FROM two JOIN pred p ON p.target_day = two.target_day AND p.run_id = run_b
+  UNION ALL SELECT two.*, user_id, item_id, 0, 0, 1 FROM two JOIN act USING (target_day)
+),
+sets AS (SELECT target_day, run_a, run_b, user_id, item_id, max(a) AS a, max(b) AS b, max(bought) AS bought FROM rows GROUP BY ALL),
+s AS (
+  SELECT target_day, run_a, run_b, user_id, sum(a) AS a, sum(b) AS b, sum(bought) AS bought, sum(a * bought) AS hits_a, sum(b * bought) AS hits_b
+  FROM sets GROUP BY ALL
+),
+t AS (
+  SELECT target_day, run_a, run_b, count(*) AS g, sum(a) AS a, sum(b) AS b, sum(bought) AS bought, sum(hits_a) AS hits_a, sum(hits_b) AS hits_b
+  FROM s GROUP BY ALL
+),
+d AS (
+  SELECT target_day, run_a, run_b,
+    CASE WHEN t.a - s.a + t.bought - s.bought > 0 THEN 2 * (t.hits_a - s.hits_a) / (t.a - s.a + t.bought - s.bought) ELSE 0 END
+    - CASE WHEN t.b - s.b + t.bought - s.bought > 0 THEN 2 * (t.hits_b - s.hits_b) / (t.b - s.b + t.bought - s.bought) ELSE 0 END AS d
+  FROM s JOIN t USING (target_day, run_a, run_b)
+),
+e AS (SELECT target_day, run_a, run_b, sqrt((count(*) - 1) * var_pop(d)) AS std_error FROM d GROUP BY ALL)
+SELECT target_day, run_a, run_b, coalesce(g, 0) AS users,
+  round(coalesce(CASE WHEN a + bought > 0 THEN 2 * hits_a / (a + bought) ELSE 0 END
+    - CASE WHEN b + bought > 0 THEN 2 * hits_b / (b + bought) ELSE 0 END, 0), 9)::DOUBLE AS difference,
+  round(coalesce(std_error, 0), 9)::DOUBLE AS std_error
+FROM two LEFT JOIN t USING (target_day, run_a, run_b) LEFT JOIN e USING (target_day, run_a, run_b)
+"""

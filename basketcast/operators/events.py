@@ -263,3 +263,19 @@ def changed_counts(old: DataFrame, new: DataFrame) -> DataFrame:
     differs = F.struct(*sides[0]).cast("struct<a:bigint,b:bigint,c:bigint,d:bigint>") != F.struct(*sides[1]).cast("struct<a:bigint,b:bigint,c:bigint,d:bigint>")
     change = F.when(F.col("known"), "changed").otherwise("added")
     return both.where(differs).select(*keys, change.alias("change"), *sides[0], *sides[1])
+
+
+def backfilled_daily_counts(logged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Daily counts of events that the log or the delivered files hold, and how many the log alone lacks.
+
+    An event that both hold counts once: each (user, item, behaviour, hour) occurs as often as in the source that has
+    it more often.
+    """
+    event = ["time_day", *PAIR, "behavior_type", "event_hour"]
+    both = logged.select(*event, F.lit(1).alias("log"), F.lit(0).alias("file")).unionByName(
+        delivered.select(*event, F.lit(0).alias("log"), F.lit(1).alias("file"))
+    )
+    times = both.groupBy(*event).agg(F.sum("log").alias("log"), F.sum("file").alias("file"))
+    n = F.greatest("log", "file")
+    counts = [F.sum(F.when(F.col("behavior_type") == k, n).otherwise(F.lit(0))).alias(f"type_{k}") for k in BEHAVIORS]
+    return times.groupBy("time_day", *PAIR).agg(*counts, F.sum(n - F.col("log")).alias("backfilled"))

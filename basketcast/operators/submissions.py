@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .events import PAIR
+from .joins import bounded_broadcast
 from .metrics import f1, safe_div
 
 
@@ -104,3 +105,51 @@ def best_vote_minimum(submitted: DataFrame, actual: DataFrame, last_scorable_day
     f1_of_day = safe_div(2 * F.col("hits"), F.col("predicted") + F.coalesce("actual", F.lit(0)))
     best = scored.groupBy("least").agg(F.round(F.avg(f1_of_day), 9).alias("f1")).orderBy(F.desc("f1"), "least").first()
     return best.least if best else 1
+
+
+def compare_pairs_of_runs(submitted: DataFrame, actual: DataFrame, last_scorable_day) -> DataFrame:
+    """Per target day and two runs: the difference of their F1 and its standard error over users.
+
+    The error is the jackknife's: it tells how much the difference moves when any one user is left out of all
+    three sets of pairs.  Pairs are counted per user first; each user's row then holds the counts of all runs, so
+    runs are compared within a row and a user with very many pairs weighs no more than another.
+    """
+    dated = submitted.where((F.col("target_day") <= F.lit(last_scorable_day)) & F.col("run_id").isNotNull())
+    hit = F.sum(F.coalesce("hit", F.lit(0)))
+    marked = predicted_pairs(dated, last_scorable_day).join(actual.withColumn("hit", F.lit(1)), ["target_day", *PAIR], "left")
+    of_run = marked.groupBy("target_day", "user_id", "run_id").agg(F.count("*").alias("predicted"), hit.alias("hits"))
+    runs = F.map_from_entries(F.collect_list(F.struct("run_id", F.struct("predicted", "hits"))))
+    of_user = of_run.groupBy("target_day", "user_id").agg(runs.alias("runs"))
+    bought = actual.groupBy("target_day", "user_id").agg(F.count("*").alias("bought"))
+    users = of_user.join(bought, ["target_day", "user_id"], "full").withColumn("bought", F.coalesce("bought", F.lit(0)))
+
+    # A row per day and run, then per day and two runs.
+    totals = dated.select("target_day", "run_id").distinct().join(
+        of_run.groupBy("target_day", "run_id").agg(F.sum("predicted").alias("predicted"), F.sum("hits").alias("hits")), ["target_day", "run_id"], "left"
+    ).join(bought.groupBy("target_day").agg(F.sum("bought").alias("all_bought")), "target_day", "left").fillna(0)
+    one, other = (totals.select("target_day", "all_bought", *[F.col(c).alias(f"{c}_{side}") for c in ("run_id", "predicted", "hits")]) for side in "ab")
+    both = one.join(other.drop("all_bought"), "target_day").where("run_id_a < run_id_b")
+
+    def f1_of(side: str, without: bool) -> F.Column:
+        hits, size = F.col(f"hits_{side}"), F.col(f"predicted_{side}") + F.col("all_bought")
+        if without:
+            own = F.col(f"own_{side}")
+            hits = hits - F.coalesce(own["hits"], F.lit(0))
+            size = size - F.coalesce(own["predicted"], F.lit(0)) - F.col("bought")
+        return safe_div(2 * hits, size)
+
+    own = [F.try_element_at("runs", F.col(f"run_id_{side}")).alias(f"own_{side}") for side in "ab"]
+    left_out = users.join(bounded_broadcast(both), "target_day").select("*", *own).where("bought > 0 OR own_a IS NOT NULL OR own_b IS NOT NULL")
+    spread = left_out.groupBy("target_day", "run_id_a", "run_id_b").agg(
+        F.count("*").alias("users"), F.var_pop(f1_of("a", True) - f1_of("b", True)).alias("variance")
+    )
+    found = both.join(spread, ["target_day", "run_id_a", "run_id_b"], "left")
+    users_seen = F.coalesce("users", F.lit(0))
+    return found.select(
+        "target_day",
+        F.col("run_id_a").alias("run_a"),
+        F.col("run_id_b").alias("run_b"),
+        users_seen.cast("bigint").alias("users"),
+        F.round(f1_of("a", False) - f1_of("b", False), 9).alias("difference"),
+        F.when(users_seen > 0, F.round(F.sqrt((users_seen - 1) * F.col("variance")), 9)).otherwise(F.lit(0.0)).alias("std_error"),
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketcast.jobs import context, evaluation, files, logs, reports, submissions, training
+from basketcast.jobs import context, evaluation, files, ingest, logs, reports, submissions, training
 from compare import assert_same_rows
 from helpers import data_folder, duck
 
@@ -66,8 +66,11 @@ CASES = {
     "export_submission": (submissions.export_submission, submissions.EXPORT_SUBMISSION_SQL),
     "rule_baseline_predictions": (submissions.rule_baseline_predictions, submissions.RULE_BASELINE_PREDICTIONS_SQL),
     "blend_submissions": (submissions.blend_submissions, submissions.BLEND_SUBMISSIONS_SQL),
+    "compare_submissions": (submissions.compare_submissions, submissions.COMPARE_SUBMISSIONS_SQL),
     "suggest_new_items": (context.suggest_new_items, context.SUGGEST_NEW_ITEMS_SQL),
     "pair_context_features": (context.pair_context_features, context.PAIR_CONTEXT_FEATURES_SQL),
+    "purchase_chance_by_score": (context.purchase_chance_by_score, context.PURCHASE_CHANCE_BY_SCORE_SQL),
+    "backfill_daily_counts": (ingest.backfill_daily_counts, ingest.BACKFILL_DAILY_COUNTS_SQL),
     "late_feature_gap": (context.late_feature_gap, context.LATE_FEATURE_GAP_SQL),
     "index_features": (context.index_features, context.INDEX_FEATURES_SQL),
     "sink_stage_csv": (files.sink_stage_csv, files.SINK_STAGE_CSV_SQL),
