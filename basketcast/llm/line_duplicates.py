@@ -80,7 +80,7 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
 
 
 def _near(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """line_id of the classes that are one edit away from an earlier one."""
+    """The first places of the classes that are one edit away from an earlier one with no such neighbour of its own."""
     halves = classes.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
     suspects = halves.join(shared, "half", "left_semi").select("first").distinct()
@@ -102,14 +102,16 @@ def _near(docs: DataFrame, classes: DataFrame) -> DataFrame:
     pairs = pairs.select("earlier", "later").distinct()
     one, other = (lines.withColumnsRenamed({"first": side, "line": f"{side}_line"}) for side in ("earlier", "later"))
     close = F.levenshtein("earlier_line", "later_line", EDITS) >= 0
-    return pairs.join(one, "earlier").join(other, "later").where(close).select(F.col("later").alias("first")).distinct()
+    links = pairs.join(one, "earlier").join(other, "later").where(close).select("earlier", "later").checkpoint()
+    # A line that may go itself takes no other with it, so a chain of edits doesn't end far from all lines that stay.
+    return links.join(links.select(F.col("later").alias("earlier")).distinct(), "earlier", "left_anti").select(F.col("later").alias("first")).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, numbers): the lines of each document, counted from 0, that an earlier line repeats.
 
-    Earlier means a smaller doc_id, or the same one and a smaller number.  A line also goes if it is one
-    edit away from an earlier line that goes itself.
+    Earlier means a smaller doc_id, or the same one and a smaller number.  A line that goes equals a line that stays
+    or is one edit away from one: of a chain of lines, each one edit from the last, only those next to its start go.
     """
     checkpoint_root(docs.sparkSession)
     lines = _stored(_lines(docs), "lines")
