@@ -21,10 +21,10 @@ from ..operators import metrics as mt
 from ..operators import sampling as sm
 from ..operators.cutoff import best_cutoff
 from ..plans import forecast as fc
-from ..plans.model import OneClassError, TreeSettings, fit, score
+from ..plans.model import OneClassError, TreeSettings, fit, roc_auc, score
 from ..session import new_output_dir
 from ..sources import sinks
-from . import common
+from . import common, context, reports
 
 CV_SCHEMA = "fold INT, rows BIGINT, positives BIGINT, precision DOUBLE, recall DOUBLE, f1 DOUBLE, auc DOUBLE"
 DAILY_CV_SCHEMA = "table_name STRING, fold INT, rows BIGINT, positives BIGINT, precision DOUBLE, recall DOUBLE, f1 DOUBLE"
@@ -177,6 +177,53 @@ def tune_buyer_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return predicted
 
 
+RECENCY_FEATURES = ("hours_since_view", "hours_since_cart", "hours_since_purchase")
+CONTEXT_FEATURES = ("user_events", "user_purchases", "item_users", "item_buyers")
+FEATURE_GROUPS = {
+    "counts": FEATURE_COLUMNS,
+    "recency": [*FEATURE_COLUMNS, *RECENCY_FEATURES],
+    "context": [*FEATURE_COLUMNS, *CONTEXT_FEATURES],
+    "all": [*FEATURE_COLUMNS, *RECENCY_FEATURES, *CONTEXT_FEATURES],
+}
+# Stands for "never" in hours; longer than any log that a window model learns from.
+NEVER_HOURS = 100_000
+
+
+def choose_feature_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each group of features ranks the last logged day's buyers; the best group forecasts the next day.
+
+    Models learn from label days before the last one.  The next day's predicted pairs are written as a submission file.
+    """
+    examples = fc.cut_lineage(ex.training_features(common.daily(spark, folder), ex.day_range(FIRST_LABEL_DAY, NEXT_DAY), 3))
+    past = sm.downsample_negatives_per_day(examples.where(F.col("label_day") < F.lit(TUNING_DAY)), 10, 42)
+    rows = past.unionByName(examples.where(F.col("label_day") >= F.lit(TUNING_DAY)))
+    key = ["label_day", *ev.PAIR]
+    recency = reports.user_recency_features(spark, folder).fillna(NEVER_HOURS)
+    surroundings = context.pair_context_features(spark, folder).select(*key, *CONTEXT_FEATURES)
+    rows = fc.cut_lineage(rows.join(recency, key, "left").join(surroundings, key, "left"))
+    train, last = rows.where(F.col("label_day") < F.lit(TUNING_DAY)), rows.where(F.col("label_day") == F.lit(TUNING_DAY))
+    size = last.agg(F.count("*").alias("rows"), F.coalesce(F.sum("label"), F.lit(0)).cast("bigint").alias("positives")).first()
+
+    def group(name: str):
+        def go():
+            try:
+                model = fit(train, list(FEATURE_GROUPS[name]), fc.SHORT_WINDOW.trees)
+            except OneClassError:
+                return name, None, None
+            return name, model, roc_auc(score(model, last)) if 0 < size.positives < size.rows else None
+
+        return go
+
+    fitted = fc.parallel([group(name) for name in FEATURE_GROUPS], workers=4)
+    # The first of equals is chosen, which is the group of counts if nothing could be compared.
+    best, model, _ = max(fitted, key=lambda found: found[2] or 0.0)
+    recent = rows.where((F.col("label_day") == F.lit(NEXT_DAY)) & (F.col("type_4") < F.lit(ex.SCORING_PURCHASE_CAP)))
+    buyers = score(model, recent).where("prediction > 0") if model else recent.limit(0)
+    sinks.write_submission_csv(buyers.select(*ev.PAIR), f"{new_output_dir(spark, 'choose_feature_groups')}/submission")
+    found = [(name, size.rows, size.positives, auc, name == best) for name, _, auc in fitted]
+    return spark.createDataFrame(found, "feature_group STRING, rows BIGINT, positives BIGINT, auc DOUBLE, chosen BOOLEAN")
+
+
 DAY_ROW_ORDER = ["label_day", "time_day", "user_id", "item_id"]
 
 

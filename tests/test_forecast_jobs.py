@@ -123,3 +123,15 @@ def test_tuned_cutoff(spark, monkeypatch):
     earlier = forecasts.tune_buyer_cutoff(spark, folder)
     scores = lambda df: _rows(df.where(F.col("target_day") == F.lit(first)).select(*PAIR, "probability"))
     assert scores(earlier) == scores(rows)
+
+
+def test_the_best_feature_group_forecasts_the_next_day(spark):
+    folder = data_folder("sf0.01")
+    rows = forecasts.choose_feature_groups(spark, folder).collect()
+    assert [r.feature_group for r in rows] == ["counts", "recency", "context", "all"]
+    last = ex.training_features(common.daily(spark, folder), ["2014-12-18"], 3)
+    assert {(r.rows, r.positives) for r in rows} == {(last.count(), last.where("label = 1").count())}
+    assert [r.auc for r in rows if r.chosen] == [max(r.auc for r in rows)]
+    submitted = spark.read.csv(f"{_newest(spark, 'choose_feature_groups')}/submission", header=True, schema="user_id bigint, item_id bigint")
+    recent = ex.scoring_features(common.daily(spark, folder), "2014-12-19", 3)
+    assert submitted.join(recent, PAIR, "left_anti").count() == 0
