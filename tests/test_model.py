@@ -13,6 +13,7 @@ from basketcast.operators import examples as ex
 from basketcast.operators import metrics as mt
 from basketcast.operators import sampling as sm
 from basketcast.plans import forecast as fc
+from basketcast.plans import model as models
 from basketcast.plans.model import OneClassError, TreeSettings, check_two_classes, fit, roc_auc, score
 from helpers import data_folder
 
@@ -38,6 +39,26 @@ def test_one_class_training_is_refused(spark):
         check_two_classes(df)
 
 
+def test_equal_rows_are_trained_as_one(spark, monkeypatch):
+    df = spark.range(0, 2000, numPartitions=16).selectExpr("CAST(id % 2 AS DOUBLE) AS t1", "CAST(id % 4 > 1 AS DOUBLE) AS label")
+    seen = []
+
+    class Recorder:
+        def fit(self, rows):
+            seen.append((rows.count(), rows.rdd.getNumPartitions()))
+
+    monkeypatch.setattr(models, "build_pipeline", lambda *_: Recorder())
+    fit(df, ["t1"], TreeSettings())
+    assert seen == [(4, 1)]
+
+
+@pytest.mark.parametrize("min_leaf, leaves", [(5, 2), (6, 1)])
+def test_a_leaf_counts_equal_rows_each_time(spark, min_leaf, leaves):
+    df = spark.createDataFrame([(1.0, 1.0)] * 5 + [(0.0, 0.0)] * 95, "t1 double, label double")
+    model = fit(df, ["t1"], TreeSettings(trees=2, depth=1, index_features=False, min_leaf=min_leaf))
+    assert score(model, df).select("probability").distinct().count() == leaves
+
+
 def test_always_no_metrics(spark):
     df = spark.createDataFrame([(0.0, 0.0)] * 97 + [(1.0, 0.0)] * 3, "label double, prediction double")
     w = mt.weighted_metrics(df).first()
