@@ -5,8 +5,6 @@ Both look at many label days in one pass: a day's totals are copied to the label
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,9 @@ from .joins import bounded_broadcast
 
 def _informed_days(days: DataFrame, first, last, window: int, least: int = 1) -> DataFrame:
     """Copy each ``time_day`` row to the label days from ``first`` to ``last`` that lie ``least`` to ``window`` days after it."""
-    near = F.col("time_day").between(F.lit(as_date(first) - dt.timedelta(days=window)), F.lit(as_date(last)))
     offsets = F.explode(F.sequence(F.lit(least), F.lit(window))).alias("offset")
-    copies = days.where(near).select("*", offsets).withColumn("label_day", F.date_add("time_day", F.col("offset")))
+    # The days are only compared once they are copied: a filter on them would parse each event's time once more.
+    copies = days.select("*", offsets).withColumn("label_day", F.date_add("time_day", F.col("offset")))
     return copies.where(F.col("label_day").between(F.lit(as_date(first)), F.lit(as_date(last))))
 
 
@@ -30,18 +28,26 @@ def pair_context(events: DataFrame, item_subset: DataFrame, first, last, window:
     for it.  A pair's category is the smallest one that its item is listed under; rivals are other items of that
     category that the user acted on.
     """
-    by_day = events.groupBy("time_day", *PAIR, "item_category").agg(F.count("*").alias("n"), F.sum((F.col("behavior_type") == 4).cast("bigint")).alias("bought"))
-    totals = _informed_days(by_day, first, last, window).groupBy("label_day", *PAIR, "item_category").agg(F.sum("n").alias("n"), F.sum("bought").alias("bought"))
+    bought = (F.col("behavior_type") == 4).cast("bigint").alias("bought")
+    events = events.select("time_day", *PAIR, "item_category", bought)
     listed = item_subset.where("item_id IS NOT NULL").groupBy("item_id").agg(F.min("item_category").alias("category"))
-    placed = totals.join(bounded_broadcast(listed), "item_id", "left")
-    pairs = placed.groupBy("label_day", *PAIR, "category").agg(
-        F.sum("n").alias("n"), F.sum("bought").alias("bought"), F.max(F.coalesce(F.col("item_category") == F.col("category"), F.lit(False))).cast("int").alias("own")
+    by_user = events.groupBy("time_day", "user_id").agg(F.count("*").alias("n"), F.sum("bought").alias("bought"))
+    users = _informed_days(by_user, first, last, window).groupBy("label_day", "user_id").agg(F.sum("n").alias("user_events"), F.sum("bought").alias("user_purchases"))
+
+    # Only listed items and their categories are looked at pair by pair.
+    on_list = events.join(bounded_broadcast(listed), "item_id").groupBy("time_day", *PAIR, "category").agg(
+        F.sum("bought").alias("bought"), F.max(F.coalesce(F.col("item_category") == F.col("category"), F.lit(False))).cast("int").alias("own")
     )
-    users = pairs.groupBy("label_day", "user_id").agg(F.sum("n").alias("user_events"), F.sum("bought").alias("user_purchases"))
+    pairs = _informed_days(on_list, first, last, window).groupBy("label_day", *PAIR, "category").agg(F.sum("bought").alias("bought"), F.max("own").alias("own"))
     items = pairs.groupBy("label_day", "item_id").agg(F.count("*").alias("item_users"), F.sum((F.col("bought") > 0).cast("bigint")).alias("item_buyers"))
-    categories = totals.groupBy("label_day", "user_id", F.col("item_category").alias("category")).agg(F.sum("n").alias("events"), F.count("*").alias("items"))
-    on_list = pairs.join(bounded_broadcast(listed.select("item_id")), "item_id", "left_semi")
-    joined = on_list.join(users, ["label_day", "user_id"]).join(items, ["label_day", "item_id"]).join(categories, ["label_day", "user_id", "category"], "left")
+
+    # A user's events of one category meet in one task, so its label days are counted there without moving their copies.
+    in_category = events.join(bounded_broadcast(listed.select(F.col("category").alias("item_category")).distinct()), "item_category", "left_semi")
+    by_item = in_category.select("time_day", *PAIR, "item_category").repartition("user_id", "item_category").groupBy("time_day", *PAIR, "item_category").agg(F.count("*").alias("n"))
+    per_item = _informed_days(by_item, first, last, window).groupBy("label_day", *PAIR, "item_category").agg(F.sum("n").alias("n"))
+    categories = per_item.groupBy("label_day", "user_id", F.col("item_category").alias("category")).agg(F.sum("n").alias("events"), F.count("*").alias("items"))
+
+    joined = pairs.join(categories, ["label_day", "user_id", "category"], "left").join(users, ["label_day", "user_id"]).join(items, ["label_day", "item_id"])
     return joined.select(
         "label_day", *PAIR, "user_events", "user_purchases", "item_users", "item_buyers",
         F.coalesce("events", F.lit(0)).cast("bigint").alias("category_events"), (F.coalesce("items", F.lit(0)) - F.col("own")).cast("bigint").alias("rival_items"),
