@@ -68,6 +68,14 @@ def test_a_night_sees_no_rows_logged_after_its_close(spark):
     assert [r[:4] for r in results[0] if r[0] == dt.date(2014, 12, 2)] == [(dt.date(2014, 12, 2), 1, 10, 1.0)]
 
 
+def test_a_batch_of_many_nights_is_merged_at_once(spark):
+    rows = [(1, 10, 1, f"2014-12-0{d} 08", f"2014-12-0{d} 08:10:00") for d in range(1, 6)]
+    scorer = bs.NightlyScorer(spark, new_output_dir(spark, "nights"))
+    scorer.process(ev.with_event_time(_log(spark, rows)), 0)
+    merged = scorer.store.partial_counts().agg(F.count_distinct("run_id"), F.count_distinct("batch_id")).first()
+    assert tuple(merged) == (1, 5)
+
+
 def test_other_examples_never_move_a_pair(spark):
     split = evaluation.split_holdout(spark, data_folder("sf0.1")).cache()
     shares = split.select("user_id", "item_id", "side").distinct().groupBy().agg(F.avg(F.when(F.col("side") == "train", 1).otherwise(0))).first()
