@@ -39,7 +39,8 @@ def test_one_class_training_is_refused(spark):
         check_two_classes(df)
 
 
-def test_equal_rows_are_trained_as_one(spark, monkeypatch):
+@pytest.mark.parametrize("row_share, rows", [(1.0, 4), (0.5, 2000)])
+def test_training_rows_are_packed(spark, monkeypatch, row_share, rows):
     df = spark.range(0, 2000, numPartitions=16).selectExpr("CAST(id % 2 AS DOUBLE) AS t1", "CAST(id % 4 > 1 AS DOUBLE) AS label")
     seen = []
 
@@ -48,8 +49,21 @@ def test_equal_rows_are_trained_as_one(spark, monkeypatch):
             seen.append((rows.count(), rows.rdd.getNumPartitions()))
 
     monkeypatch.setattr(models, "build_pipeline", lambda *_: Recorder())
-    fit(df, ["t1"], TreeSettings())
-    assert seen == [(4, 1)]
+    fit(df, ["t1"], TreeSettings(row_share=row_share))
+    assert seen == [(rows, 1)]
+
+
+def test_weighted_rows_give_the_trees_of_single_rows(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    train = sm.downsample_negatives(_examples(spark, ["2014-12-17", "2014-12-18"]), 10, 42).cache()
+    settings = TreeSettings(trees=3, depth=3, index_features=False, min_leaf=5)
+    single = GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.1, seed=42, minInstancesPerNode=5)
+    rows = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(train)
+    chance = lambda df: sorted((r.label_day, r.user_id, r.item_id, r.probability) for r in df.collect())
+    want = chance(score(single.fit(rows), rows))
+    assert [r[3] for r in chance(score(fit(train, FEATURE_COLUMNS, settings), train))] == pytest.approx([r[3] for r in want])
 
 
 @pytest.mark.parametrize("min_leaf, leaves", [(5, 2), (6, 1)])
