@@ -70,9 +70,12 @@ def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
         dataclasses.replace(fc.LONG_WINDOW, ratio=20),
     ]
 
+    # Runs of one preset differ in their sample of negatives only.
+    inputs = {preset.name: fc.window_inputs(daily, preset) for preset in (fc.SHORT_WINDOW, fc.LONG_WINDOW)}
+
     def run(preset):
         def go():
-            res = fc.window_forecast(spark, daily, preset)
+            res = fc.window_forecast(spark, daily, preset, inputs=inputs[preset.name])
             m = res.holdout_metrics
             return {
                 "preset": preset.name,

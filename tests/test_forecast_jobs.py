@@ -36,6 +36,13 @@ def _newest(spark, name):
     return max(glob.glob(f"{root}/basketcast/{name}-*"), key=os.path.getmtime)
 
 
+def _counted(monkeypatch, module, name):
+    """A list that grows with every call of a library function."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args, **named: calls.append(name) or function(*args, **named))
+    return calls
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
@@ -71,8 +78,10 @@ def test_daily_cross_validation(spark):
         assert means[r.table_name] == pytest.approx(r.f1)
 
 
-def test_compared_runs_share_their_holdout(spark):
+def test_compared_runs_share_their_holdout(spark, monkeypatch):
+    built = _counted(monkeypatch, ex, "training_features")
     rows = {(r.preset, r.ratio): r for r in forecasts.compare_runs(spark, data_folder("sf0.01")).collect()}
+    assert len(built) == 2  # once for each window
     assert set(rows) == {("short_window", 20), ("short_window", 30), ("long_window", 10), ("long_window", 20)}
     for preset, a, b in (("short_window", 20, 30), ("long_window", 10, 20)):
         assert rows[preset, a].holdout_rows == rows[preset, b].holdout_rows > rows[preset, a].holdout_positives
