@@ -103,12 +103,16 @@ FIRST_LABEL_DAY = "2014-11-21"
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """For each day 2014-12-10..18, train on earlier label days only, predict that day and score it."""
     daily = fc.cut_lineage(common.daily(spark, folder))
-    examples = fc.cut_lineage(
-        ex.training_features(daily, ex.day_range(FIRST_LABEL_DAY, BACKTEST_LAST_DAY), 3, ex.TRAINING_PURCHASE_CAP)
+    # Stored by label day, as each of the days below scores its own examples only.
+    examples = sinks.write_and_read_parquet(
+        spark,
+        ex.training_features(daily, ex.day_range(FIRST_LABEL_DAY, BACKTEST_LAST_DAY), 3, ex.TRAINING_PURCHASE_CAP),
+        f"{new_output_dir(spark, 'walk_forward_backtest')}/examples",
+        "label_day",
     )
     # Sampling is per label day, so every day's history is a part of one stored sample.
     sampled = fc.cut_lineage(sm.downsample_negatives_per_day(examples, 10, 42))
-    actual = daily.where(F.col("type_4") > 0).select(F.col("time_day").alias("label_day"), *ev.PAIR)
+    actual = fc.cut_lineage(daily.where(F.col("type_4") > 0).select(F.col("time_day").alias("label_day"), *ev.PAIR))
     settings = fc.SHORT_WINDOW.trees
 
     def day(d: dt.date):

@@ -91,6 +91,7 @@ def test_backtest_counts_each_day(spark):
     folder = data_folder("sf0.01")
     rows = forecasts.walk_forward_backtest(spark, folder).orderBy("target_day").collect()
     assert [r.target_day.day for r in rows] == list(range(10, 19))
+    assert len(glob.glob(f"{_newest(spark, 'walk_forward_backtest')}/examples/label_day=*")) == 28
     daily = common.daily(spark, folder).where("type_4 > 0").groupBy("time_day").count()
     actual = {r.time_day: r["count"] for r in daily.collect()}
     for r in rows:
