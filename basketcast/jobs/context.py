@@ -41,10 +41,13 @@ FROM scores ANTI JOIN touched USING (user_id, item_id) QUALIFY rank <= 20
 """
 
 
-def pair_context_features(spark: SparkSession, folder: str) -> DataFrame:
-    """User activity, item popularity and rival items of every active pair, for each label day."""
+def pair_context_features(spark: SparkSession, folder: str, catalog_events: DataFrame | None = None) -> DataFrame:
+    """User activity, item popularity and rival items of every active pair, for each label day.
+
+    ``catalog_events`` are the folder's catalog events, if they are at hand already.
+    """
     events = ev.valid_events(common.behavior(spark, folder))
-    return ctx.pair_context(events, common.items(spark, folder), FIRST_LABEL_DAY, NEXT_DAY)
+    return ctx.pair_context(events, common.items(spark, folder), FIRST_LABEL_DAY, NEXT_DAY, catalog_events=catalog_events)
 
 
 PAIR_CONTEXT_FEATURES_SQL = f"""

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.features import FEATURE_COLUMNS
+from ..functions.features import FEATURE_COLUMNS, feature_columns
 from ..operators import events as ev
 from ..operators import examples as ex
 from ..operators import metrics as mt
@@ -201,13 +201,16 @@ def choose_feature_groups(spark: SparkSession, folder: str) -> DataFrame:
 
     Models learn from label days before the last one.  The next day's predicted pairs are written as a submission file.
     """
-    examples = fc.cut_lineage(ex.training_features(common.daily(spark, folder), ex.day_range(FIRST_LABEL_DAY, NEXT_DAY), 3))
+    # All groups of features describe catalog events, a small part of the log that is looked for once.
+    events = common.catalog_events(spark, folder).select("time_day", "event_hour", *ev.PAIR, "item_category", "behavior_type")
+    events = fc.cut_lineage(events)
+    examples = fc.cut_lineage(ex.labelled_examples(ev.daily_counts(events), ex.day_range(FIRST_LABEL_DAY, NEXT_DAY), 3))
     past = sm.downsample_negatives_per_day(examples.where(F.col("label_day") < F.lit(TUNING_DAY)), 10, 42)
     rows = past.unionByName(examples.where(F.col("label_day") >= F.lit(TUNING_DAY)))
     key = ["label_day", *ev.PAIR]
-    recency = reports.user_recency_features(spark, folder).fillna(NEVER_HOURS)
-    surroundings = context.pair_context_features(spark, folder).select(*key, *CONTEXT_FEATURES)
-    rows = fc.cut_lineage(rows.join(recency, key, "left").join(surroundings, key, "left"))
+    recency = reports.user_recency_features(spark, folder, events).fillna(NEVER_HOURS)
+    surroundings = context.pair_context_features(spark, folder, events).select(*key, *CONTEXT_FEATURES)
+    rows = fc.cut_lineage(rows.join(recency, key, "left").join(surroundings, key, "left").select("*", *feature_columns()))
     train, last = rows.where(F.col("label_day") < F.lit(TUNING_DAY)), rows.where(F.col("label_day") == F.lit(TUNING_DAY))
     size = last.agg(F.count("*").alias("rows"), F.coalesce(F.sum("label"), F.lit(0)).cast("bigint").alias("positives")).first()
 

@@ -272,14 +272,14 @@ FROM ex JOIN c USING (item_id) GROUP BY ALL
 """
 
 
-def user_recency_features(spark: SparkSession, folder: str) -> DataFrame:
+def user_recency_features(spark: SparkSession, folder: str, catalog_events: DataFrame | None = None) -> DataFrame:
     """Per label day and pair active in the three days before: whole hours since its last view, cart and purchase.
 
     The latest event may be older than the three days, so each pair's days carry its last hours forward and
-    no row is copied to more than three label days.
+    no row is copied to more than three label days.  ``catalog_events`` are the folder's, if they are at hand already.
     """
     kinds = {"view": 1, "cart": 3, "purchase": 4}
-    events = common.catalog_events(spark, folder)
+    events = common.catalog_events(spark, folder) if catalog_events is None else catalog_events
     last = {k: F.max(F.when(F.col("behavior_type") == code, F.col("event_hour"))) for k, code in kinds.items()}
     days = events.groupBy("time_day", "user_id", "item_id").agg(*[c.alias(k) for k, c in last.items()])
     so_far = Window.partitionBy("user_id", "item_id").orderBy("time_day")

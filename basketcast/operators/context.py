@@ -21,21 +21,22 @@ def _informed_days(days: DataFrame, first, last, window: int, least: int = 1) ->
     return copies.where(F.col("label_day").between(F.lit(as_date(first)), F.lit(as_date(last))))
 
 
-def pair_context(events: DataFrame, item_subset: DataFrame, first, last, window: int = 3) -> DataFrame:
+def pair_context(events: DataFrame, item_subset: DataFrame, first, last, window: int = 3, catalog_events: DataFrame | None = None) -> DataFrame:
     """Per label day and active catalog pair: the user's activity, the item's popularity and its rivals.
 
     ``events`` are valid events on any item with their ``item_category``.  Only events from before a label day count
     for it.  A pair's category is the smallest one that its item is listed under; rivals are other items of that
-    category that the user acted on.
+    category that the user acted on.  ``catalog_events``, if they are at hand, spare looking for them in ``events``.
     """
-    bought = (F.col("behavior_type") == 4).cast("bigint").alias("bought")
-    events = events.select("time_day", *PAIR, "item_category", bought)
+    columns = ["time_day", *PAIR, "item_category", (F.col("behavior_type") == 4).cast("bigint").alias("bought")]
+    on_catalog = events.select(*columns) if catalog_events is None else catalog_events.select(*columns)
+    events = events.select(*columns)
     listed = item_subset.where("item_id IS NOT NULL").groupBy("item_id").agg(F.min("item_category").alias("category"))
     by_user = events.groupBy("time_day", "user_id").agg(F.count("*").alias("n"), F.sum("bought").alias("bought"))
     users = _informed_days(by_user, first, last, window).groupBy("label_day", "user_id").agg(F.sum("n").alias("user_events"), F.sum("bought").alias("user_purchases"))
 
     # Only listed items and their categories are looked at pair by pair.
-    on_list = events.join(bounded_broadcast(listed), "item_id").groupBy("time_day", *PAIR, "category").agg(
+    on_list = on_catalog.join(bounded_broadcast(listed), "item_id").groupBy("time_day", *PAIR, "category").agg(
         F.sum("bought").alias("bought"), F.max(F.coalesce(F.col("item_category") == F.col("category"), F.lit(False))).cast("int").alias("own")
     )
     pairs = _informed_days(on_list, first, last, window).groupBy("label_day", *PAIR, "category").agg(F.sum("bought").alias("bought"), F.max("own").alias("own"))

@@ -135,9 +135,11 @@ def test_tuned_cutoff(spark, monkeypatch):
     assert scores(earlier) == scores(rows)
 
 
-def test_the_best_feature_group_forecasts_the_next_day(spark):
+def test_the_best_feature_group_forecasts_the_next_day(spark, monkeypatch):
     folder = data_folder("sf0.01")
+    searched = _counted(monkeypatch, common, "catalog_events")
     rows = forecasts.choose_feature_groups(spark, folder).collect()
+    assert len(searched) == 1
     assert [r.feature_group for r in rows] == ["counts", "recency", "context", "all"]
     last = ex.training_features(common.daily(spark, folder), ["2014-12-18"], 3)
     assert {(r.rows, r.positives) for r in rows} == {(last.count(), last.where("label = 1").count())}

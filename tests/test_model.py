@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.functions.features import FEATURE_COLUMNS
+from basketcast.functions.hashing import key_hash
 from basketcast.jobs import common, evaluation
 from basketcast.operators import examples as ex
 from basketcast.operators import metrics as mt
 from basketcast.operators import sampling as sm
+from basketcast.operators.ranking import first_buckets
 from basketcast.plans import forecast as fc
 from basketcast.plans import model as models
 from basketcast.plans.model import OneClassError, TreeSettings, check_two_classes, fit, roc_auc, score
@@ -155,3 +157,16 @@ def test_long_window_model_ranks_next_day_buyers(spark):
     model = fit(train, FEATURE_COLUMNS, fc.LONG_WINDOW.trees)
     auc = roc_auc(score(model, exs.where("label_day = DATE'2014-12-18'")))
     assert auc >= 0.6
+
+
+def test_only_negatives_near_the_quota_are_sorted(spark):
+    # Made-up examples of two label days, with two buyers and one.
+    rows = [(day, user, 1, float(user <= 3 - day)) for day in (1, 2) for user in range(1, 20_001)]
+    df = spark.createDataFrame(rows, "label_day int, user_id bigint, item_id bigint, label double")
+    negatives = df.where("label = 0").withColumn("h", key_hash("sample:42", "label_day", "user_id", "item_id"))
+    quotas = spark.createDataFrame([(1, 20), (2, 10)], "label_day int, __quota bigint")
+    assert 30 <= first_buckets(negatives, ["label_day"], "h", quotas).count() < 100
+    by_hash = {day: sorted((r.h, r.user_id) for r in negatives.where(F.col("label_day") == day).collect()) for day in (1, 2)}
+    want = {(day, user) for day, n in ((1, 20), (2, 10)) for _, user in by_hash[day][:n]}
+    kept = sm.downsample_negatives_per_day(df, 10, 42).where("label = 0").collect()
+    assert len(kept) == 30 and {(r.label_day, r.user_id) for r in kept} == want
