@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
 from ..session import checkpoint_root, new_output_dir
 
 
-def numbered(docs: DataFrame) -> DataFrame:
+# More rows than one file holds.
+FILE_ROWS = 1 << 40
+
+
+def numbered(docs: DataFrame, as_stored: bool = False) -> DataFrame:
     """Rows (row, doc): the rows of ``docs``, each with a number of its own.
 
     Ids may be null or repeat, so they can't tell rows apart.  The numbers are stored with the rows, as
-    a second computation could give others.
+    a second computation could give others.  Only rows that come unchanged from Parquet files
+    (``as_stored``) need no such copy: their file and their place in it number them.
     """
+    if as_stored:
+        checkpoint_root(docs.sparkSession)
+        file = F.col("_metadata.file_path").alias("file")
+        # One row per file.
+        files = docs.select(file).distinct().select("file", F.row_number().over(Window.orderBy("file")).cast("bigint").alias("nth")).checkpoint()
+        placed = docs.select(F.struct("*").alias("doc"), file, F.col("_metadata.row_index").alias("place"))
+        return placed.join(F.broadcast(files), "file").select((F.col("nth") * FILE_ROWS + F.col("place")).alias("row"), "doc")
     out = new_output_dir(docs.sparkSession, "rows")
     docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(out)
     return docs.sparkSession.read.parquet(out)

@@ -95,9 +95,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each group of equal texts, with all its columns."""
-    rows = numbered(docs)
+def drop_exact_duplicates(docs: DataFrame, as_stored: bool = False) -> DataFrame:
+    """One row of each group of equal texts, with all its columns.
+
+    ``as_stored`` says that ``docs`` are the unchanged rows of Parquet files, which saves a copy of them.
+    """
+    rows = numbered(docs, as_stored)
     return one_of_each(rows, exact_duplicates(texts_by_row(rows)).select(F.col("doc_id").alias("row"), F.col("keep_id").alias("same")))
 
 

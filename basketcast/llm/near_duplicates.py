@@ -191,9 +191,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return members.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each group of near duplicates, with all its columns."""
-    rows = numbered(docs)
+def drop_near_duplicates(docs: DataFrame, as_stored: bool = False) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns.
+
+    ``as_stored`` says that ``docs`` are the unchanged rows of Parquet files, which saves a copy of them.
+    """
+    rows = numbered(docs, as_stored)
     return one_of_each(rows, near_duplicates(texts_by_row(rows)).select(F.col("doc_id").alias("row"), F.col("component_id").alias("same")))
 
 

@@ -4,7 +4,7 @@
 
 Each stage keeps or drops whole documents with all their columns; the last one encodes what is left.  What a
 stage returns is written as Parquet below ``spark.checkpoint.dir`` and read again by the next, so
-a stage that fails doesn't repeat the ones before it.
+a stage that fails doesn't repeat the ones before it.  So every stage gets documents as Parquet files hold them.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return exact_duplicates.drop_exact_duplicates(docs)
+    return exact_duplicates.drop_exact_duplicates(docs, as_stored=True)
 
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, as_stored=True)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
